@@ -9,7 +9,7 @@ from wardline.schemas import FACT_COLUMNS
 
 
 def enrich_visits(
-    visits: DataFrame, patients: DataFrame, hospitals: DataFrame, diagnoses: DataFrame
+    visits: DataFrame, patients: DataFrame, hospitals: DataFrame, diagnoses: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Left-joins typed visits to the three dimensions by exact key text.
 
@@ -19,6 +19,7 @@ def enrich_visits(
     and diagnoses are small and bounded; Spark broadcasts them when their
     estimated size is under the broadcast threshold (and AQE re-checks at run
     time), while the patient join, which grows with the data, shuffles.
+    ``keep`` names extra visit columns (such as lineage) to carry through.
     """
     p = patients.select(
         "patient_id",
@@ -37,5 +38,5 @@ def enrich_visits(
         visits.join(p, "patient_id", "left")
         .join(h, "hospital_id", "left")
         .join(d, "diagnosis_code", "left")
-        .select(*FACT_COLUMNS)
+        .select(*FACT_COLUMNS, *keep)
     )

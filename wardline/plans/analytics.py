@@ -473,3 +473,43 @@ def kpi_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     both = from_flags.unionByName(from_kpi)
     sums = [F.sum(c).cast("long").alias(c) for c in both.columns if c != "total_cost"]
     return both.agg(*sums, F.sum("total_cost").alias("total_cost"))
+
+
+# Clinical category of each organ-system word used in diagnosis descriptions.
+ORGAN_CATEGORIES = {
+    "adrenal": "Endocrinology",
+    "biliary": "Gastroenterology",
+    "bronchial": "Pulmonology",
+    "cardiac": "Cardiology",
+    "cerebral": "Neurology",
+    "colonic": "Gastroenterology",
+    "dermal": "Dermatology",
+    "gastric": "Gastroenterology",
+    "hepatic": "Gastroenterology",
+    "lymphatic": "Haematology",
+    "ocular": "Ophthalmology",
+    "otic": "Otolaryngology",
+    "pancreatic": "Gastroenterology",
+    "pulmonary": "Pulmonology",
+    "renal": "Nephrology",
+    "skeletal": "Orthopaedics",
+    "spinal": "Neurology",
+    "thyroid": "Endocrinology",
+    "urinary": "Nephrology",
+    "vascular": "Cardiology",
+}
+
+
+def diagnosis_category(desc: Column) -> Column:
+    """The category of the first organ word in a description; 'Other' when none, NULL for NULL."""
+    words = "|".join(sorted(ORGAN_CATEGORIES))
+    organ = F.regexp_extract(F.lower(desc), rf"\b({words})\b", 1)
+    mapping = F.create_map(*[F.lit(x) for kv in sorted(ORGAN_CATEGORIES.items()) for x in kv])
+    return F.when(desc.isNotNull(), F.coalesce(F.element_at(mapping, organ), F.lit("Other")))
+
+
+def readmissions_by_diagnosis_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits, readmissions and rate per clinical diagnosis category, most readmissions first."""
+    f = flagged_fact(Feeds.read(spark, folder))
+    rates = _rate_table(f.withColumn("diagnosis_category", diagnosis_category(F.col("diagnosis_desc"))), "diagnosis_category")
+    return rates.orderBy(F.col("readmissions").desc(), F.col("diagnosis_category").asc_nulls_last())

@@ -12,19 +12,22 @@ chunk (bounded by the partition count, so broadcasting it is safe).
 Rows that tie on every ordering column stay together (a range partitioner
 sends equal keys to one chunk), so ties behave as in a plain window.
 
-The chunked rows are persisted (memory and disk) because two branches read
-them; a lost block is recomputed from the same shuffle, so the chunking stays
-consistent after an executor loss.
+The windowed chunks are written once with a reliable ``checkpoint()`` (into
+the session's checkpoint folder) because two branches read them: a second
+range exchange would sample its own bounds and cut the order elsewhere. The
+checkpoint also cuts the lineage, so a lost executor re-reads the chunks
+instead of recomputing the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.session import checkpoint_dir
+
 _CHUNK = "_seq_chunk"
 
 
@@ -76,9 +79,9 @@ def sequence_scan(
     )
     cols += [F.sum(c).over(w_ent).alias(f"_run_{c}") for c in running_sum]
     del w_run
-    # Both the chunk edges and the rows read the same chunking: a second range
-    # exchange would sample its own bounds and cut the order elsewhere.
-    inner = ranged.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both the chunk edges and the rows must read the same chunking.
+    checkpoint_dir(spark)
+    inner = ranged.select(*cols).checkpoint(eager=True)
 
     # One row per non-empty chunk: its first and last entity, the values that a
     # neighbouring chunk needs, and the last entity's sums within the chunk.

@@ -50,18 +50,16 @@ def latest_per_key(
     aggs = [picked.alias("_v")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    keyed = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(*aggs)
-        .select(key, *[F.col(f"_v.{c}").alias(c) for c in values], *([count_as] if count_as else []))
+    if keep_null_keys:
+        # One scan and one aggregation: a NULL-key line is a group of its own,
+        # told apart by its arrival position, which is unique per line.
+        line = F.when(F.col(key).isNull(), _order_key(order)).alias("_line")
+        grouped = df.groupBy(F.col(key), line)
+    else:
+        grouped = df.where(F.col(key).isNotNull()).groupBy(key)
+    return grouped.agg(*aggs).select(
+        key, *[F.col(f"_v.{c}").alias(c) for c in values], *([count_as] if count_as else [])
     )
-    if not keep_null_keys:
-        return keyed
-    nulls = df.where(F.col(key).isNull()).select(key, *values)
-    if count_as:
-        nulls = nulls.withColumn(count_as, F.lit(1).cast("long"))
-    return keyed.unionByName(nulls)
 
 
 def distinct_versions(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

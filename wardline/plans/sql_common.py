@@ -80,6 +80,17 @@ flags AS (
              ORDER BY admission_date ASC NULLS FIRST, discharge_date ASC NULLS FIRST, visit_id ASC NULLS FIRST) AS previous_discharge
     FROM fact)
 ),
+flagged AS (
+  SELECT *, CAST(admission_date - previous_discharge AS INTEGER) AS days_since_last_visit,
+         CASE WHEN admission_date - previous_discharge <= 30 THEN 1 ELSE 0 END AS is_readmission_30d
+  FROM (
+    SELECT fact.*, lag(discharge_date) OVER w AS previous_discharge,
+           lag(hospital_id) OVER w AS prev_hospital_id, lag(diagnosis_desc) OVER w AS prev_diagnosis_desc,
+           lead(admission_date) OVER w AS next_admission_date,
+           row_number() OVER w AS position, count(*) OVER (PARTITION BY patient_id) AS sequence_length
+    FROM fact
+    WINDOW w AS (PARTITION BY patient_id ORDER BY admission_date ASC NULLS FIRST, discharge_date ASC NULLS FIRST, visit_id ASC NULLS FIRST))
+),
 kpi AS (
   SELECT hospital_id, hospital_name, diagnosis_desc,
          count(*)::BIGINT AS total_visits,
@@ -94,4 +105,11 @@ kpi AS (
 
 def with_silver(select: str) -> str:
     """A full statement: the shared CTEs, then ``select``."""
-    return "WITH " + SILVER_CTES.strip() + "\n" + select.strip() + "\n"
+    body = select.strip()
+    joiner = "\n" if not body.startswith(",") else ""
+    return "WITH " + SILVER_CTES.strip() + joiner + "\n" + body + "\n"
+
+
+def rate_sql(readmissions: str, visits: str) -> str:
+    """Half-up rate to three places in whole-number arithmetic."""
+    return f"((2000 * ({readmissions}) + ({visits})) // (2 * ({visits}))) / 1000.0"

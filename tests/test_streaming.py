@@ -89,3 +89,23 @@ def test_bounded_dedupe_matches_replay(spark, scratch):
     got = sorted((r.visit_id, r.cost) for r in read_emitted(spark, f"{scratch}/out").collect())
     # V1: day 1 emitted; +45 dropped; +110 emitted; +134 after that emitted. V2: day 1, then +121.
     assert got == [("V1", "1"), ("V1", "5"), ("V1", "8"), ("V2", "3"), ("V2", "7")]
+
+
+def test_backfill_fills_attributes_of_late_dimension_rows(spark, scratch):
+    from wardline.streaming.loaders import backfill_fact, load_fact, read_fact
+
+    land = f"{scratch}/landing"
+    raw = {f: f"{scratch}/raw_{f}" for f in ("visit", "hospital", "patient", "diagnosis")}
+    dims = {f: f"{scratch}/dim_{f}" for f in ("hospital", "patient", "diagnosis")}
+    _land(f"{land}/visit", "visit_20240101_p000.csv", [",".join(VISIT), "V1,P1,H1,2024-01-01,2024-01-02,D1,10"])
+    ingest_csv(spark, f"{land}/visit", raw["visit"], f"{scratch}/cv", VISIT)
+    ingest_csv(spark, f"{land}/hospital", raw["hospital"], f"{scratch}/ch", HOSPITAL)
+    load_dimension(spark, "hospital", raw["hospital"], dims["hospital"], f"{scratch}/dh")
+    load_fact(spark, raw["visit"], dims["patient"], dims["hospital"], dims["diagnosis"], f"{scratch}/fact", f"{scratch}/cf")
+    assert read_fact(spark, f"{scratch}/fact").first().hospital_name is None
+    _land(f"{land}/hospital", "hospital_20240105_p000.csv", ["hospital_id,hospital_name,city,bed_count", "H1,North,Oslo,10"])
+    ingest_csv(spark, f"{land}/hospital", raw["hospital"], f"{scratch}/ch", HOSPITAL)
+    load_dimension(spark, "hospital", raw["hospital"], dims["hospital"], f"{scratch}/dh")
+    assert backfill_fact(spark, f"{scratch}/fact", dims["patient"], dims["hospital"], dims["diagnosis"]) == 1
+    row = read_fact(spark, f"{scratch}/fact").first()
+    assert (row.visit_id, row.hospital_name, row.bed_count) == ("V1", "North", 10)

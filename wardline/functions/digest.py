@@ -21,3 +21,13 @@ def name_digest(first: str | Column, last: str | Column, sep: str = "|") -> Colu
     first = F.col(first) if isinstance(first, str) else first
     last = F.col(last) if isinstance(last, str) else last
     return F.sha2(F.concat_ws(sep, first, last), 256)
+
+
+def pseudonymize(df, cols: list[str], output: str, drop_inputs: bool = False, sep: str = "|"):
+    """Adds ``output``: the SHA-256 digest of ``cols`` joined by ``sep`` (NULLs skipped).
+
+    With ``drop_inputs`` the clear columns are removed. The digest is unsalted,
+    so it links rows but does not hide the values from anyone who can guess them.
+    """
+    out = df.withColumn(output, F.sha2(F.concat_ws(sep, *[F.col(c) for c in cols]), 256))
+    return out.drop(*cols) if drop_inputs else out

@@ -513,3 +513,28 @@ def readmissions_by_diagnosis_category(spark: SparkSession, folder: str) -> Data
     f = flagged_fact(Feeds.read(spark, folder))
     rates = _rate_table(f.withColumn("diagnosis_category", diagnosis_category(F.col("diagnosis_desc"))), "diagnosis_category")
     return rates.orderBy(F.col("readmissions").desc(), F.col("diagnosis_category").asc_nulls_last())
+
+
+def hospital_quarter_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital and admission quarter: visits, readmissions, rate and change against the previous quarter.
+
+    Rows are first aggregated per (hospital, quarter), so each hospital's
+    window holds at most one row per quarter however many visits it has.
+    """
+    f = flagged_fact(Feeds.read(spark, folder)).where(
+        F.col("hospital_id").isNotNull() & F.col("admission_date").isNotNull()
+    )
+    q = _rate_table(f.withColumn("quarter_start", F.trunc("admission_date", "quarter")), ["hospital_id", "quarter_start"])
+    w = Window.partitionBy("hospital_id").orderBy("quarter_start")
+    prev = F.lag("readmission_rate").over(w)
+    prev_q = F.lag("quarter_start").over(w)
+    consecutive = prev_q == F.add_months(F.col("quarter_start"), -3)
+    return q.select(
+        "hospital_id",
+        "quarter_start",
+        "visits",
+        "readmissions",
+        "readmission_rate",
+        F.when(consecutive, prev).alias("previous_rate"),
+        F.when(consecutive, F.col("readmission_rate") - prev).alias("rate_change"),
+    )

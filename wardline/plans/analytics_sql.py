@@ -246,3 +246,15 @@ SELECT (SELECT count(*) FROM flags)::BIGINT AS fact_rows,
        (SELECT CAST(sum(cost) AS DECIMAL(28,2)) FROM flags) AS total_cost
 """
 )
+
+HOSPITAL_QUARTER_KPI_TREND_SQL = with_silver(
+    f"""
+, q AS (SELECT hospital_id, CAST(date_trunc('quarter', admission_date) AS DATE) AS quarter_start, count(*)::BIGINT AS visits,
+               sum(is_readmission_30d)::BIGINT AS readmissions, {_RATE} AS readmission_rate
+        FROM flagged WHERE hospital_id IS NOT NULL AND admission_date IS NOT NULL GROUP BY ALL)
+SELECT hospital_id, quarter_start, visits, readmissions, readmission_rate,
+       CASE WHEN lag(quarter_start) OVER w = quarter_start - INTERVAL 3 MONTH THEN lag(readmission_rate) OVER w END AS previous_rate,
+       CASE WHEN lag(quarter_start) OVER w = quarter_start - INTERVAL 3 MONTH THEN readmission_rate - lag(readmission_rate) OVER w END AS rate_change
+FROM q WINDOW w AS (PARTITION BY hospital_id ORDER BY quarter_start)
+"""
+)

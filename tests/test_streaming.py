@@ -89,6 +89,16 @@ def test_bounded_dedupe_matches_replay(spark, scratch):
     got = sorted((r.visit_id, r.cost) for r in read_emitted(spark, f"{scratch}/out").collect())
     # V1: day 1 emitted; +45 dropped; +110 emitted; +134 after that emitted. V2: day 1, then +121.
     assert got == [("V1", "1"), ("V1", "5"), ("V1", "8"), ("V2", "3"), ("V2", "7")]
+    # A later run: V1 again 19 days after its last emission is dropped and V3 is
+    # new. V2 was last emitted 123 days before the newest landing day, so its
+    # state has expired: a very late repeat of it is emitted again, the price
+    # of bounded state.
+    _land(land, "visit_20240920_p000.csv", [header, "V1,P1,H1,2024-01-01,,D1,9", "V3,P3,H1,2024-01-01,,D1,10"])
+    _land(land, "visit_20240531_p000.csv", [header, "V2,P2,H1,2024-01-01,,D1,11"])
+    ingest_csv(spark, land, raw, f"{scratch}/c1", VISIT, max_files=None)
+    bounded_dedupe(spark, raw, f"{scratch}/out", f"{scratch}/state", f"{scratch}/c2", horizon_days=90)
+    got = sorted((r.visit_id, r.cost) for r in read_emitted(spark, f"{scratch}/out").collect())
+    assert got == [("V1", "1"), ("V1", "5"), ("V1", "8"), ("V2", "11"), ("V2", "3"), ("V2", "7"), ("V3", "10")]
 
 
 def test_backfill_fills_attributes_of_late_dimension_rows(spark, scratch):

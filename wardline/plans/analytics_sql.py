@@ -224,7 +224,7 @@ ORDER BY readmissions DESC, visits DESC, patient_id LIMIT 100
 CARE_EPISODES_SQL = with_silver(
     """
 SELECT patient_id, CAST(episode_no AS INTEGER) AS episode_no, count(*)::BIGINT AS visits,
-       arg_min(admission_date, position) AS first_admission, arg_max(discharge_date, position) AS last_discharge,
+       arg_min_null(admission_date, position) AS first_admission, arg_max_null(discharge_date, position) AS last_discharge,
        CAST(sum(cost) AS DECIMAL(28,2)) AS total_cost
 FROM (SELECT *, sum(1 - is_readmission_30d) OVER (PARTITION BY patient_id ORDER BY position ROWS UNBOUNDED PRECEDING) AS episode_no
       FROM flagged WHERE patient_id IS NOT NULL)

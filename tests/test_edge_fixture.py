@@ -58,8 +58,9 @@ def test_flags_do_not_depend_on_chunking(fact):
     """Many chunks split sequences across tasks; results stay the same."""
     from wardline.operators.sequence import sequence_scan
 
-    few = sequence_scan(fact, "patient_id", ["admission_date", "discharge_date", "visit_id"], lag=["discharge_date"], chunks=1)
-    many = sequence_scan(fact, "patient_id", ["admission_date", "discharge_date", "visit_id"], lag=["discharge_date"], chunks=7)
+    order = ["admission_date", "discharge_date", "visit_id"]
+    few = sequence_scan(fact, "patient_id", order, lag=["discharge_date"], chunks=1, hot_rows=0)
+    many = sequence_scan(fact, "patient_id", order, lag=["discharge_date"], chunks=7, hot_rows=0)
     assert _pairs(few) == _pairs(many)
 
 

@@ -31,7 +31,10 @@ def test_matches_brute_force_with_a_hot_entity(spark):
         day = None if i % 29 == 0 else rnd.randrange(30)
         rows.append((entity, day, i, rnd.randrange(5)))
     df = spark.createDataFrame(rows, "entity string, day int, id int, v int")
-    got = sequence_scan(df, "entity", ["day", "id"], lag=["v"], lead=["v"], running_sum=["v"], chunks=13)
-    result = {r.id: (r.prev_v, r.next_v, r.cum_v) for r in got.collect()}
-    assert result == _brute(rows)
-    assert got.count() == len(rows)
+    want = _brute(rows)
+    # Default split, every entity split, no entity split.
+    for hot_rows in (None, 0, 10**9):
+        got = sequence_scan(df, "entity", ["day", "id"], lag=["v"], lead=["v"], running_sum=["v"], chunks=13, hot_rows=hot_rows)
+        result = {r.id: (r.prev_v, r.next_v, r.cum_v) for r in got.collect()}
+        assert result == want, hot_rows
+        assert got.count() == len(rows)

@@ -3,11 +3,13 @@
 A plain ``Window.partitionBy(entity)`` sends every row of an entity to one
 task. Readmissions are sequenced per patient, and all lines without a patient
 form a single sequence, so one key can hold a large share of the fact. This
-operator range-partitions on (entity, order...) instead: Spark samples the
-sort keys and cuts the global order into chunks of similar size, so a hot
-entity is split across many chunks. Each chunk is windowed on its own, and the
-few rows at chunk edges are completed from a small table with one row per
-chunk (bounded by the partition count, so broadcasting it is safe).
+operator first counts rows per entity. Ordinary entities use the plain window.
+Entities with more rows than an average partition (there are at most as many
+of them as partitions, so their key list is small enough to broadcast) are
+range-partitioned on (entity, order...) instead: Spark samples the sort keys
+and cuts the global order into chunks of similar size, so a hot entity is
+split across many chunks. Each chunk is windowed on its own, and the few rows
+at chunk edges are completed from a small table with one row per chunk.
 
 Rows that tie on every ordering column stay together (a range partitioner
 sends equal keys to one chunk), so ties behave as in a plain window.
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +53,7 @@ def sequence_scan(
     lag_prefix: str = "prev_",
     lead_prefix: str = "next_",
     sum_prefix: str = "cum_",
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Adds, for each row of each entity's sequence (ascending, NULLs first):
 
@@ -58,10 +62,82 @@ def sequence_scan(
     - ``cum_<c>`` for c in ``running_sum``: sum of c over the rows so far, inclusive;
     - ``has_prev`` / ``has_next``: whether such a row exists.
 
-    NULL entities form one sequence of their own.
+    NULL entities form one sequence of their own. The input is materialized
+    once; entities with more than ``hot_rows`` rows (default: the input's
+    rows divided by the partition count, so there are at most that many hot
+    entities) are sequenced by the range-chunked path, all others by a plain
+    window partitioned by entity.
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        source = held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+    names = dict(lag_prefix=lag_prefix, lead_prefix=lead_prefix, sum_prefix=sum_prefix)
+    total = source.count()
+    limit = hot_rows if hot_rows is not None else max(1, -(-total // n))
+    hot = source.groupBy(entity).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit).select(entity)
+    hot_keys = hot.collect()  # at most total / limit rows, so at most n
+    if not hot_keys:
+        return _windowed(source, entity, order, lag, lead, running_sum, **names)
+    keys = spark.createDataFrame(hot_keys, hot.schema)
+    is_hot = source[entity].eqNullSafe(keys[entity])
+    normal = source.join(F.broadcast(keys), is_hot, "left_anti")
+    heavy = source.join(F.broadcast(keys), is_hot, "left_semi")
+    plain = _windowed(normal, entity, order, lag, lead, running_sum, **names)
+    split = _chunked(heavy, entity, order, lag, lead, running_sum, n, **names)
+    return plain.unionByName(split)
+
+
+def _windowed(
+    df: DataFrame,
+    entity: str,
+    order: Sequence[str],
+    lag: Sequence[str],
+    lead: Sequence[str],
+    running_sum: Sequence[str],
+    lag_prefix: str,
+    lead_prefix: str,
+    sum_prefix: str,
+) -> DataFrame:
+    """The plain path: one window partition per entity."""
+    w = Window.partitionBy(entity).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = [F.col(c) for c in df.columns]
+    cols += [F.lag(F.lit(1)).over(w).isNotNull().alias("has_prev"), F.lead(F.lit(1)).over(w).isNotNull().alias("has_next")]
+    cols += [F.lag(c).over(w).alias(f"{lag_prefix}{c}") for c in lag]
+    cols += [F.lead(c).over(w).alias(f"{lead_prefix}{c}") for c in lead]
+    cols += [F.sum(c).over(run).alias(f"{sum_prefix}{c}") for c in running_sum]
+    return df.select(*cols)
+
+
+def _chunked(
+    df: DataFrame,
+    entity: str,
+    order: Sequence[str],
+    lag: Sequence[str],
+    lead: Sequence[str],
+    running_sum: Sequence[str],
+    n: int,
+    lag_prefix: str,
+    lead_prefix: str,
+    sum_prefix: str,
+) -> DataFrame:
+    """The split path for hot entities: range chunks completed at their edges.
+
+    Adds, for each row of each entity's sequence (ascending, NULLs first):
+
+    - ``prev_<c>`` for c in ``lag``: c of the row before (NULL for the first);
+    - ``next_<c>`` for c in ``lead``: c of the row after (NULL for the last);
+    - ``cum_<c>`` for c in ``running_sum``: sum of c over the rows so far, inclusive;
+    - ``has_prev`` / ``has_next``: whether such a row exists.
+
+    NULL entities form one sequence of their own.
+    """
+    spark = df.sparkSession
     sort_cols = _sort_cols(entity, order)
     ranged = df.repartitionByRange(n, *sort_cols).withColumn(_CHUNK, F.spark_partition_id())
     w = Window.partitionBy(_CHUNK).orderBy(*sort_cols)
@@ -79,9 +155,14 @@ def sequence_scan(
     )
     cols += [F.sum(c).over(w_ent).alias(f"_run_{c}") for c in running_sum]
     del w_run
-    # Both the chunk edges and the rows must read the same chunking.
+    # Both the chunk edges and the rows must read the same chunking. Persisting
+    # before the checkpoint lets Spark write the files without recomputing.
     checkpoint_dir(spark)
-    inner = ranged.select(*cols).checkpoint(eager=True)
+    windowed = ranged.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inner = windowed.checkpoint(eager=True)
+    finally:
+        windowed.unpersist()
 
     # One row per non-empty chunk: its first and last entity, the values that a
     # neighbouring chunk needs, and the last entity's sums within the chunk.

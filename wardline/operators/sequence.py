@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.session import checkpoint_dir
+from wardline.session import checkpoint_dir, materialize
 
 _CHUNK = "_seq_chunk"
 
@@ -70,12 +70,7 @@ def sequence_scan(
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_dir(spark)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        source = held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    source = materialize(df)
     names = dict(lag_prefix=lag_prefix, lead_prefix=lead_prefix, sum_prefix=sum_prefix)
     total = source.count()
     limit = hot_rows if hot_rows is not None else max(1, -(-total // n))

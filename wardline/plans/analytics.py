@@ -17,6 +17,7 @@ from wardline.operators.kpi import readmission_kpis
 from wardline.operators.readmission import SEQUENCE_ORDER, flag_readmissions
 from wardline.operators.sequence import sequence_scan
 from wardline.plans.silver import hospital_dimension, rebuild_fact
+from wardline.session import materialize
 from wardline.sources.tables import Feeds
 
 # Age bands at admission, as (label, lowest age, highest age or None).
@@ -195,8 +196,11 @@ def group_eq(left: DataFrame, right: DataFrame, key: str) -> Column:
 
 def cost_outlier_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visits costing more than three times their diagnosis description's median cost."""
-    fact = rebuild_fact(Feeds.read(spark, folder)).where(
-        F.col("visit_id").isNotNull() & F.col("cost").isNotNull()
+    # Read twice (medians and the final comparison), so written once.
+    fact = materialize(
+        rebuild_fact(Feeds.read(spark, folder))
+        .where(F.col("visit_id").isNotNull() & F.col("cost").isNotNull())
+        .select("visit_id", "hospital_id", "diagnosis_desc", "cost")
     )
     medians = group_medians(fact.select("diagnosis_desc", "cost"), "diagnosis_desc", "cost")
     joined = fact.join(medians, group_eq(fact, medians, "diagnosis_desc"))

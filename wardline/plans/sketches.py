@@ -52,7 +52,8 @@ def approx_top_diagnoses_per_hospital(spark: SparkSession, folder: str, share: f
         F.col("hospital_id").isNotNull() & F.col("diagnosis_desc").isNotNull()
     )
     pairs = fact.groupBy("hospital_id", "diagnosis_desc").agg(F.count(F.lit(1)).alias("visits_estimate"))
-    totals = fact.groupBy("hospital_id").agg(F.count(F.lit(1)).alias("_n"))
+    # Hospital totals from the pair counts: rows with a description are all counted there.
+    totals = pairs.groupBy("hospital_id").agg(F.sum("visits_estimate").alias("_n"))
     return (
         pairs.join(totals, "hospital_id")
         .where(F.col("visits_estimate") >= F.col("_n") * F.lit(share))

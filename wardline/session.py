@@ -50,3 +50,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Writes ``df`` once into the checkpoint folder and returns it read back.
+
+    For results that several later steps read: they share one computation,
+    and the lineage is cut, so a lost executor re-reads the files instead of
+    recomputing the input. The data is held in memory only while it is
+    written, so nothing stays cached afterwards.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference statement."""
+"""Helpers that compare a Spark result with an equivalent DuckDB statement."""
 
 from __future__ import annotations
 

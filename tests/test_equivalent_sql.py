@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL on the smallest landed tables."""
+"""Jobs compared with their equivalent SQL on the smallest landed tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the analyses in ``wardline.plans.analytics``."""
+"""Equivalent SQL (DuckDB) for the analyses in ``wardline.plans.analytics``."""
 
 from wardline.plans.sql_common import rate_sql, with_silver
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the dimension views."""
+"""Equivalent SQL (DuckDB) for the dimension views."""
 
 from wardline.plans.sql_common import with_silver
 from wardline.sources.landing import FEED_COLUMNS

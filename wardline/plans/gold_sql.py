@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the silver rebuild, the flags, the KPI table and the BI answers."""
+"""Equivalent SQL (DuckDB) for the silver rebuild, the flags, the KPI table and the BI answers."""
 
 from wardline.plans.sql_common import with_silver
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality and landing reports."""
+"""Equivalent SQL (DuckDB) for the data-quality and landing reports."""
 
 from wardline.plans.sql_common import with_silver
 from wardline.sources.landing import FEED_COLUMNS, FEED_TABLES

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver layer, shared by the gold queries.
+"""Equivalent SQL (DuckDB dialect) for the silver layer, shared by the gold queries.
 
 These statements restate in plain SQL what the Spark jobs compute, over the
 landed tables registered as views under their own names. Tests compare the

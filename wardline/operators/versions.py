@@ -12,21 +12,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.sources.landing import ARRIVAL_ORDER
+from wardline.sources.landing import ARRIVAL
 
 
 def _order_key(order: Sequence[str]):
     return F.struct(*[F.col(c) for c in order])
 
 
+def _pick_by_number(
+    df: DataFrame,
+    key: str,
+    position: str,
+    values: list[str],
+    pick,
+    count_as: str | None,
+    null_key_each: bool,
+    keep_null_keys: bool = True,
+) -> DataFrame:
+    """Picks lines by a unique whole-number position: a hash aggregate, then a semi join.
+
+    The aggregation buffers are numbers, so Spark aggregates with hash tables
+    and combines map-side; only positions are shuffled to pick the winners.
+    """
+    aggs = [pick(position).alias("_win")]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    if not keep_null_keys:
+        grouped = df.where(F.col(key).isNotNull()).groupBy(key)
+    elif null_key_each:
+        grouped = df.groupBy(F.col(key), F.when(F.col(key).isNull(), F.col(position)).alias("_line"))
+    else:
+        grouped = df.groupBy(key)
+    winners = grouped.agg(*aggs).select(F.col("_win").alias(position), *([count_as] if count_as else []))
+    joined = df.join(winners, position, "inner" if count_as else "left_semi")
+    return joined.select(key, *values, *([count_as] if count_as else []))
+
+
 def first_per_key(
-    df: DataFrame, key: str, order: Sequence[str] = ARRIVAL_ORDER, values: Sequence[str] | None = None
+    df: DataFrame, key: str, order: Sequence[str] = (ARRIVAL,), values: Sequence[str] | None = None
 ) -> DataFrame:
     """One row per key, NULL included as a key of its own: its first-arriving line.
 
-    Output columns are ``key`` followed by ``values`` (default: every other column).
+    Output columns are ``key`` followed by ``values`` (default: every other
+    column). With a single ordering column holding a unique number per line
+    (such as ``arrival``), the pick is a hash aggregate plus a semi join;
+    otherwise a min_by over the ordering struct.
     """
     values = [c for c in (values or df.columns) if c != key]
+    if len(order) == 1 and order[0] in df.columns:
+        return _pick_by_number(df, key, order[0], values, F.min, None, null_key_each=False)
     picked = F.min_by(F.struct(*[F.col(c) for c in values]), _order_key(order))
     return df.groupBy(key).agg(picked.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
@@ -34,7 +68,7 @@ def first_per_key(
 def latest_per_key(
     df: DataFrame,
     key: str,
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] = (ARRIVAL,),
     values: Sequence[str] | None = None,
     count_as: str | None = None,
     keep_null_keys: bool = True,
@@ -46,6 +80,8 @@ def latest_per_key(
     (1 for a NULL-key row).
     """
     values = [c for c in (values or df.columns) if c != key]
+    if len(order) == 1 and order[0] in df.columns:
+        return _pick_by_number(df, key, order[0], values, F.max, count_as, null_key_each=True, keep_null_keys=keep_null_keys)
     picked = F.max_by(F.struct(*[F.col(c) for c in values]), _order_key(order))
     aggs = [picked.alias("_v")]
     if count_as:

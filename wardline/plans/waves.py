@@ -16,7 +16,7 @@ from wardline.operators.versions import latest_per_key
 from wardline.plans.silver import diagnosis_dimension, hospital_dimension, patient_dimension, rebuild_fact
 from wardline.schemas import typed_visits
 from wardline.session import checkpoint_dir
-from wardline.sources.landing import ARRIVAL_ORDER, FEED_COLUMNS
+from wardline.sources.landing import FEED_COLUMNS
 from wardline.sources.tables import Feeds
 
 # Landing day that splits the landed visits into two waves.
@@ -162,7 +162,7 @@ def incremental_kpi_refresh(spark: SparkSession, folder: str, cut: str = DEFAULT
     kpi1 = spark.read.parquet(f"{base}/kpi_v1")
 
     wave = feeds.accepted("visit").where(F.col("landing_day") >= F.to_date(F.lit(cut)))
-    latest = latest_per_key(wave, "visit_id", order=ARRIVAL_ORDER, values=FEED_COLUMNS["visit"])
+    latest = latest_per_key(wave, "visit_id", values=FEED_COLUMNS["visit"])
     enriched = enrich_visits(
         typed_visits(latest), patient_dimension(feeds), hospital_dimension(feeds), diagnosis_dimension(feeds)
     )

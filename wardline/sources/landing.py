@@ -7,7 +7,7 @@ expected order; lines arrive in order of landing day, then file name, then line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.parsing import landing_day_of
@@ -41,6 +41,9 @@ FEED_TABLES: dict[str, str] = {
 
 # Arrival order of landed lines.
 ARRIVAL_ORDER = ["landing_day", "src_file", "src_line"]
+# The same order as one whole number: a file's rank within its feed (by landing
+# day, then name) times 2^31, plus the line number. Unique per line.
+ARRIVAL = "arrival"
 
 
 def header_names(header_line: str | Column) -> Column:
@@ -83,12 +86,15 @@ def accepted_lines(feed_lines: DataFrame, landed_files: DataFrame, feed: str) ->
     when its estimated size is under the broadcast threshold and sort-merges
     otherwise.
     """
-    files = (
-        landed_file_status(landed_files)
-        .where((F.col("feed") == feed) & F.col("accepted"))
-        .select(F.col("file_name").alias("src_file"), "landing_day")
+    status = landed_file_status(landed_files).where(F.col("feed") == feed)
+    # Ranked over the feed's file list (one row per file), then filtered.
+    rank = F.dense_rank().over(Window.partitionBy("feed").orderBy("landing_day", "file_name"))
+    files = status.withColumn("_rank", rank.cast("long")).where(F.col("accepted")).select(
+        F.col("file_name").alias("src_file"), "landing_day", "_rank"
     )
-    return feed_lines.join(files, "src_file", "inner")
+    lines = feed_lines.join(files, "src_file", "inner")
+    arrival = F.col("_rank") * F.lit(1 << 31) + F.col("src_line").cast("long")
+    return lines.withColumn(ARRIVAL, arrival).drop("_rank")
 
 
 def arrival_key(*cols: str) -> Column:

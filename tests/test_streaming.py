@@ -119,3 +119,39 @@ def test_backfill_fills_attributes_of_late_dimension_rows(spark, scratch):
     assert backfill_fact(spark, f"{scratch}/fact", dims["patient"], dims["hospital"], dims["diagnosis"]) == 1
     row = read_fact(spark, f"{scratch}/fact").first()
     assert (row.visit_id, row.hospital_name, row.bed_count) == ("V1", "North", 10)
+
+
+def test_alerts_use_history_known_when_a_line_lands(spark, scratch):
+    from wardline.streaming.alerts import read_alerts, readmission_alerts
+
+    land, raw = f"{scratch}/landing", f"{scratch}/raw"
+    header = ",".join(VISIT)
+
+    def run():
+        ingest_csv(spark, land, raw, f"{scratch}/c1", VISIT, max_files=None)
+        readmission_alerts(spark, raw, f"{scratch}/history", f"{scratch}/alerts", f"{scratch}/c2")
+
+    _land(land, "visit_20240125_p000.csv", [header, "V1,P1,H1,2024-01-01,2024-01-05,D1,1", "V2,P1,H2,2024-01-20,2024-01-22,D1,1", "V3,P2,H1,2024-01-02,2024-01-03,D1,1"])
+    run()
+    assert sorted(r.visit_id for r in read_alerts(spark, f"{scratch}/alerts").collect()) == ["V2"]
+    # V5 lands late, between V1 and V2; V4 follows V2. V2 is not alerted again.
+    _land(land, "visit_20240215_p000.csv", [header, "V4,P1,H1,2024-02-10,2024-02-11,D1,1", "V5,P1,H1,2024-01-10,2024-01-12,D1,1"])
+    run()
+    run()
+    alerts = {r.visit_id: r.days_since_last_visit for r in read_alerts(spark, f"{scratch}/alerts").collect()}
+    assert alerts == {"V2": 15, "V4": 19, "V5": 5}
+
+
+def test_first_arrival_follows_landing_order_not_file_times(spark, scratch):
+    from wardline.streaming.dedupe import first_arrival_dedupe, read_emitted
+
+    land, raw = f"{scratch}/landing", f"{scratch}/raw"
+    header = ",".join(VISIT)
+    # The later-landing file carries an older modification time, so it is ingested first.
+    _land(land, "visit_20240101_p000.csv", [header, "V1,P1,H1,2024-01-01,,D1,1", ",P9,H1,2024-01-01,,D1,3"], age_days=1)
+    _land(land, "visit_20240201_p000.csv", [header, "V1,P1,H1,2024-01-01,,D1,2", ",P8,H1,2024-01-01,,D1,4"], age_days=20)
+    ingest_csv(spark, land, raw, f"{scratch}/c1", VISIT)
+    first_arrival_dedupe(spark, raw, f"{scratch}/out", f"{scratch}/c2")
+    first_arrival_dedupe(spark, raw, f"{scratch}/out", f"{scratch}/c2")
+    got = sorted((r.visit_id or "", r.cost) for r in read_emitted(spark, f"{scratch}/out").collect())
+    assert got == [("", "3"), ("V1", "1")]

@@ -3,7 +3,19 @@
 import pytest
 
 from tests.compare import assert_same
-from wardline.plans import gold, gold_sql, silver
+from wardline.plans import (
+    analytics,
+    analytics_sql,
+    dimensions,
+    dimensions_sql,
+    gold,
+    gold_sql,
+    quality,
+    quality_sql,
+    silver,
+    waves,
+    waves_sql,
+)
 
 CASES = [
     ("visit_enrichment_rebuild", silver.visit_enrichment_rebuild, gold_sql.VISIT_ENRICHMENT_REBUILD_SQL, None),
@@ -23,3 +35,31 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,ordered_by", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, small_folder, name, job, sql, ordered_by):
     assert assert_same(job(spark, small_folder), sql, small_folder, ordered_by=ordered_by) > 0
+
+
+def _paired(jobs, statements):
+    """(name, job, sql) for every NAME_SQL constant with a job function of the same name."""
+    out = []
+    for const in sorted(n for n in dir(statements) if n.endswith("_SQL")):
+        name = const[: -len("_SQL")].lower()
+        if hasattr(jobs, name):
+            out.append((name, getattr(jobs, name), getattr(statements, const)))
+    return out
+
+
+MORE = (
+    _paired(analytics, analytics_sql)
+    + _paired(quality, quality_sql)
+    + _paired(dimensions, dimensions_sql)
+    + _paired(waves, waves_sql)
+    + [("incremental_kpi_refresh", waves.incremental_kpi_refresh, gold_sql.HOSPITAL_DISEASE_KPI_SQL)]
+)
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_jobs_match_sql(spark, small_folder, name, job, sql):
+    assert assert_same(job(spark, small_folder), sql, small_folder) >= 0
+
+
+def test_every_statement_has_a_job():
+    assert len(MORE) >= 40

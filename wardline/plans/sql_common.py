@@ -103,11 +103,21 @@ kpi AS (
 """
 
 
-def with_silver(select: str) -> str:
-    """A full statement: the shared CTEs, then ``select``."""
+_ACC_VISIT = "f.feed = 'visit' AND f.accepted\n),"
+
+
+def with_silver(select: str, visit_condition: str | None = None) -> str:
+    """A full statement: the shared CTEs, then ``select``.
+
+    ``visit_condition`` restricts accepted visit lines (columns of the landed
+    file are under ``f``, for example ``f.landing_day < DATE '2025-01-01'``).
+    """
+    ctes = SILVER_CTES.strip()
+    if visit_condition:
+        ctes = ctes.replace(_ACC_VISIT, f"f.feed = 'visit' AND f.accepted AND ({visit_condition})\n),", 1)
     body = select.strip()
     joiner = "\n" if not body.startswith(",") else ""
-    return "WITH " + SILVER_CTES.strip() + joiner + "\n" + body + "\n"
+    return "WITH " + ctes + joiner + "\n" + body + "\n"
 
 
 def rate_sql(readmissions: str, visits: str) -> str:

@@ -25,15 +25,7 @@ DEFAULT_CUT = "2025-01-01"
 
 def _before(feeds: Feeds, cut: str) -> Feeds:
     """The feeds with only visit lines of files landing before ``cut``."""
-
-    class _Early(Feeds):
-        def accepted(self, feed: str) -> DataFrame:
-            lines = Feeds.accepted(self, feed)
-            if feed == "visit":
-                lines = lines.where(F.col("landing_day") < F.to_date(F.lit(cut)))
-            return lines
-
-    return _Early(feeds.visit, feeds.patient, feeds.hospital, feeds.diagnosis, feeds.landed_files)
+    return feeds.visits_where(F.col("landing_day") < F.to_date(F.lit(cut)))
 
 
 def _same(a: DataFrame, b: DataFrame, cols: list[str]) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardline.sources.landing import FEED_TABLES, accepted_lines
 
@@ -23,6 +23,8 @@ class Feeds:
     hospital: DataFrame
     diagnosis: DataFrame
     landed_files: DataFrame
+    # Optional condition on accepted visit lines (for example a landing-day cut).
+    visit_filter: Column | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Feeds":
@@ -35,8 +37,12 @@ class Feeds:
         return getattr(self, feed)
 
     def accepted(self, feed: str) -> DataFrame:
-        """Lines of one feed whose file has an accepted header, with landing day."""
-        return accepted_lines(self.lines(feed), self.landed_files, feed)
-
-    def with_visit(self, visit: DataFrame) -> "Feeds":
-        return Feeds(visit, self.patient, self.hospital, self.diagnosis, self.landed_files)
+        """Lines of one feed whose file has an accepted header, with landing day and arrival."""
+        lines = accepted_lines(self.lines(feed), self.landed_files, feed)
+        if feed == "visit" and self.visit_filter is not None:
+            lines = lines.where(self.visit_filter)
+        return lines
+
+    def visits_where(self, condition: Column) -> "Feeds":
+        """The same feeds with only the accepted visit lines meeting ``condition``."""
+        return replace(self, visit_filter=condition)

@@ -61,6 +61,14 @@ def flag_readmissions(
     )
 
 
+# Fact columns the flag table is computed from.
+FLAG_INPUTS = [c for c in FLAG_COLUMNS if c not in ("previous_discharge", "days_since_last_visit", "is_readmission_30d")]
+
+
 def readmission_flags(fact: DataFrame, days: int = 30) -> DataFrame:
-    """The per-visit flag table over an enriched visit fact."""
-    return flag_readmissions(fact, days=days).select(*FLAG_COLUMNS)
+    """The per-visit flag table over an enriched visit fact.
+
+    Only the columns the table needs enter the sequence, which is written out
+    once; the rest of the fact (patient names, digests) is never computed.
+    """
+    return flag_readmissions(fact.select(*FLAG_INPUTS), days=days).select(*FLAG_COLUMNS)

@@ -29,9 +29,18 @@ OCCUPANCY_FIRST_DAY = "2021-01-01"
 OCCUPANCY_LAST_DAY = "2025-12-31"
 
 
-def flagged_fact(feeds: Feeds, lag=(), lead=()) -> DataFrame:
-    """The rebuilt fact with the readmission columns, keeping every fact column."""
-    return flag_readmissions(rebuild_fact(feeds), lag=lag, lead=lead)
+# Fact columns every readmission sequence needs.
+SEQUENCE_INPUTS = ["visit_id", "patient_id", "admission_date", "discharge_date"]
+
+
+def flagged_fact(feeds: Feeds, columns=(), lag=(), lead=()) -> DataFrame:
+    """The rebuilt fact's ``columns`` (plus the sequence inputs) with the readmission columns.
+
+    The sequence is written out once, so only the columns a job reads are
+    passed in; the rest of the fact is then never computed.
+    """
+    keep = list(dict.fromkeys([*SEQUENCE_INPUTS, *columns, *lag, *lead]))
+    return flag_readmissions(rebuild_fact(feeds).select(*keep), lag=lag, lead=lead)
 
 
 def _rate_table(df: DataFrame, by: list[str] | str) -> DataFrame:
@@ -58,7 +67,7 @@ def completed_years(born: Column, on: Column) -> Column:
 
 def age_band_readmission(spark: SparkSession, folder: str) -> DataFrame:
     """Readmission rate by the patient's age band at admission."""
-    f = flagged_fact(Feeds.read(spark, folder))
+    f = flagged_fact(Feeds.read(spark, folder), columns=["dob"])
     age = completed_years(F.col("dob"), F.col("admission_date"))
     banded = f.withColumn("age_band", F.when(age >= 0, _banded(age, AGE_BANDS)))
     return _rate_table(banded, "age_band")
@@ -66,7 +75,7 @@ def age_band_readmission(spark: SparkSession, folder: str) -> DataFrame:
 
 def gender_readmission(spark: SparkSession, folder: str) -> DataFrame:
     """Readmission rate by gender code, cleaned of case and spaces."""
-    f = flagged_fact(Feeds.read(spark, folder))
+    f = flagged_fact(Feeds.read(spark, folder), columns=["gender"])
     code = F.upper(F.trim("gender"))
     return _rate_table(f.withColumn("gender_code", F.when(code != "", code)), "gender_code")
 
@@ -85,7 +94,8 @@ def patient_travel_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hospital_kpis(feeds: Feeds) -> DataFrame:
-    return readmission_kpis(flagged_fact(feeds), by=["hospital_id", "hospital_name"]).drop("gold_load_timestamp")
+    flags = flagged_fact(feeds, columns=["hospital_id", "hospital_name", "cost"])
+    return readmission_kpis(flags, by=["hospital_id", "hospital_name"]).drop("gold_load_timestamp")
 
 
 def hospital_rank_within_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,13 +275,15 @@ def readmission_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_readmission_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly readmission counts and rate per hospital."""
-    f = flagged_fact(Feeds.read(spark, folder)).withColumn("admission_month", F.trunc("admission_date", "month"))
+    f = flagged_fact(Feeds.read(spark, folder), columns=["hospital_id"]).withColumn(
+        "admission_month", F.trunc("admission_date", "month")
+    )
     return _rate_table(f, ["hospital_id", "admission_month"])
 
 
 def rolling_90d_readmission_rate(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     """Trailing 90-day readmission rate per hospital for each admission day."""
-    f = flagged_fact(Feeds.read(spark, folder)).where(
+    f = flagged_fact(Feeds.read(spark, folder), columns=["hospital_id"]).where(
         F.col("hospital_id").isNotNull() & F.col("admission_date").isNotNull()
     )
     daily = f.groupBy("hospital_id", F.col("admission_date").alias("day")).agg(
@@ -436,7 +448,7 @@ def frequent_readmitters(spark: SparkSession, folder: str, k: int = 100) -> Data
 
 def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Chains of visits linked by 30-day readmissions, one row per episode."""
-    f = flagged_fact(Feeds.read(spark, folder)).where(F.col("patient_id").isNotNull())
+    f = flagged_fact(Feeds.read(spark, folder), columns=["cost"]).where(F.col("patient_id").isNotNull())
     starts = f.withColumn("_start", 1 - F.col("is_readmission_30d"))
     numbered = sequence_scan(starts, "patient_id", SEQUENCE_ORDER, running_sum=["_start"])
     order = F.struct(*[F.col(c) for c in SEQUENCE_ORDER])
@@ -451,7 +463,7 @@ def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row of control totals reconciling the KPI table with the fact."""
     feeds = Feeds.read(spark, folder)
-    flags = flagged_fact(feeds)
+    flags = flagged_fact(feeds, columns=["hospital_id", "hospital_name", "diagnosis_desc", "cost"])
     kpi = readmission_kpis(flags)
     gap = F.col("days_since_last_visit")
     zero = F.lit(0).cast("long")
@@ -514,7 +526,7 @@ def diagnosis_category(desc: Column) -> Column:
 
 def readmissions_by_diagnosis_category(spark: SparkSession, folder: str) -> DataFrame:
     """Visits, readmissions and rate per clinical diagnosis category, most readmissions first."""
-    f = flagged_fact(Feeds.read(spark, folder))
+    f = flagged_fact(Feeds.read(spark, folder), columns=["diagnosis_desc"])
     rates = _rate_table(f.withColumn("diagnosis_category", diagnosis_category(F.col("diagnosis_desc"))), "diagnosis_category")
     return rates.orderBy(F.col("readmissions").desc(), F.col("diagnosis_category").asc_nulls_last())
 
@@ -525,7 +537,7 @@ def hospital_quarter_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
     Rows are first aggregated per (hospital, quarter), so each hospital's
     window holds at most one row per quarter however many visits it has.
     """
-    f = flagged_fact(Feeds.read(spark, folder)).where(
+    f = flagged_fact(Feeds.read(spark, folder), columns=["hospital_id"]).where(
         F.col("hospital_id").isNotNull() & F.col("admission_date").isNotNull()
     )
     q = _rate_table(f.withColumn("quarter_start", F.trunc("admission_date", "quarter")), ["hospital_id", "quarter_start"])

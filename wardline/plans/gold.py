@@ -22,6 +22,7 @@ def kpis_of(feeds: Feeds, loaded_at: Column | None = None) -> DataFrame:
     return readmission_kpis(flags_of(feeds), loaded_at=loaded_at)
 
 
+
 def readmission_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per-visit 30-day readmission flags over the rebuilt fact."""
     return flags_of(Feeds.read(spark, folder))

@@ -155,3 +155,26 @@ def test_first_arrival_follows_landing_order_not_file_times(spark, scratch):
     first_arrival_dedupe(spark, raw, f"{scratch}/out", f"{scratch}/c2")
     got = sorted((r.visit_id or "", r.cost) for r in read_emitted(spark, f"{scratch}/out").collect())
     assert got == [("", "3"), ("V1", "1")]
+
+
+def test_refresh_then_ask_in_sql(spark, scratch):
+    from wardline.streaming.refresh import refresh
+    from wardline.streaming.views import RATE_RANKING_SQL, READMISSIONS_BY_DIAGNOSIS_SQL, register_views
+
+    land = f"{scratch}/landing"
+    _land(f"{land}/hospital", "hospital_20240101_p000.csv", ["hospital_id,hospital_name,city,bed_count", "H1,North,Oslo,10", "H2,South,Bergen,20"])
+    _land(f"{land}/diagnosis", "diagnosis_20240101_p000.csv", ["diagnosis_code,diagnosis_desc", 'D1,"Flu, seasonal"'])
+    _land(f"{land}/patient", "patient_20240101_p000.csv", ["patient_id,first_name,last_name,gender,dob,city", "P1,Ann,Lee,F,1980-02-03,Oslo"])
+    _land(
+        f"{land}/visit",
+        "visit_20240301_p000.csv",
+        [",".join(VISIT), "V1,P1,H1,2024-01-01,2024-01-03,D1,100", "V2,P1,H1,2024-01-10,2024-01-11,D1,50.5", "V3,P1,H2,2024-03-01,2024-03-02,D1,N/A"],
+    )
+    kpi = refresh(spark, land, f"{scratch}/warehouse")
+    rows = {(r.hospital_id, r.diagnosis_desc): (r.total_visits, r.total_readmissions, str(r.total_cost)) for r in kpi.collect()}
+    assert rows == {("H1", "Flu, seasonal"): (2, 1, "150.50"), ("H2", "Flu, seasonal"): (1, 0, "None")}
+    names = register_views(spark, f"{scratch}/warehouse")
+    assert "gold_hospital_disease_kpi" in names and "silver_fact_visit" in names
+    ranking = [(r.hospital_name, r.readmission_rate) for r in spark.sql(RATE_RANKING_SQL).collect()]
+    assert ranking == [("North", 0.5), ("South", 0.0)]
+    assert [tuple(r) for r in spark.sql(READMISSIONS_BY_DIAGNOSIS_SQL).collect()] == [("Flu, seasonal", 1)]

@@ -136,7 +136,6 @@ def _chunked(
     sort_cols = _sort_cols(entity, order)
     ranged = df.repartitionByRange(n, *sort_cols).withColumn(_CHUNK, F.spark_partition_id())
     w = Window.partitionBy(_CHUNK).orderBy(*sort_cols)
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ent = F.col(entity)
 
     cols = [F.col(c) for c in ranged.columns]
@@ -149,7 +148,6 @@ def _chunked(
         Window.unboundedPreceding, Window.currentRow
     )
     cols += [F.sum(c).over(w_ent).alias(f"_run_{c}") for c in running_sum]
-    del w_run
     # Both the chunk edges and the rows must read the same chunking. Persisting
     # before the checkpoint lets Spark write the files without recomputing.
     checkpoint_dir(spark)

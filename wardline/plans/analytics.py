@@ -340,9 +340,9 @@ def bed_occupancy_daily(
         .when(dis == adm, F.date_add(adm, 1))
         .when(dis > adm, dis)
     )
-    spans = fact.select("hospital_id", F.greatest(adm, lo).alias("s"), F.least(stop, end).alias("e")).where(
-        F.col("e").isNotNull() & (F.col("s") < F.col("e"))
-    )
+    spans = fact.select(
+        "hospital_id", "bed_count", F.greatest(adm, lo).alias("s"), F.least(stop, end).alias("e")
+    ).where(F.col("e").isNotNull() & (F.col("s") < F.col("e")))
     changes = spans.select("hospital_id", F.col("s").alias("day"), F.lit(1).alias("d")).unionByName(
         spans.select("hospital_id", F.col("e").alias("day"), F.lit(-1).alias("d"))
     )
@@ -359,7 +359,9 @@ def bed_occupancy_daily(
         F.explode(F.sequence("day", F.date_sub("_next", 1))).alias("day"),
         F.col("occupied").cast("long").alias("occupied"),
     )
-    beds = fact.groupBy("hospital_id").agg(F.max("bed_count").alias("bed_count"))
+    # A hospital's bed count is the same on all its rows; every hospital with an
+    # occupied day has a span, so the spans carry it and the fact is read once.
+    beds = spans.groupBy("hospital_id").agg(F.max("bed_count").alias("bed_count"))
     out = days.join(beds, "hospital_id", "left")
     return out.withColumn(
         "occupancy", F.when(F.col("bed_count") > 0, F.col("occupied") / F.col("bed_count"))

@@ -27,9 +27,18 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def sql_rows(folder: str, sql: str) -> pd.DataFrame:
+    """The statement's result as Python values (NULLs inside lists stay NULL)."""
+    cur = duck(folder).execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names)
+
+
 def _norm(x):
     if x is None:
         return None
+    if isinstance(x, np.ndarray) and x.ndim == 0:
+        x = x.item()
     if isinstance(x, float) and math.isnan(x):
         return None
     if x is pd.NaT or x is pd.NA:
@@ -62,7 +71,7 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def assert_same(spark_df, sql: str, folder: str, drop: tuple[str, ...] = ("gold_load_timestamp",), ordered_by=None):
     """The Spark DataFrame and the SQL return the same multiset of rows."""
     got = spark_df.toPandas()
-    want = duck(folder).execute(sql).df()
+    want = sql_rows(folder, sql)
     cols = [c for c in got.columns if c not in drop]
     assert sorted(cols) == sorted(c for c in want.columns if c not in drop), (cols, list(want.columns))
     g, w = rows(got, cols), rows(want, cols)

@@ -1,5 +1,6 @@
 """Equivalent SQL (DuckDB) for the analyses in ``wardline.plans.analytics``."""
 
+from wardline.plans.analytics import ORGAN_CATEGORIES
 from wardline.plans.sql_common import rate_sql, with_silver
 
 _RATE = rate_sql("sum(is_readmission_30d)", "count(*)")
@@ -258,3 +259,27 @@ SELECT hospital_id, quarter_start, visits, readmissions, readmission_rate,
 FROM q WINDOW w AS (PARTITION BY hospital_id ORDER BY quarter_start)
 """
 )
+
+PATIENT_VISIT_TIMELINE_SQL = with_silver(
+    """
+SELECT patient_id, count(*)::BIGINT AS visits, list(visit_id ORDER BY position) AS visit_ids,
+       list(days_since_last_visit ORDER BY position) AS gaps, sum(is_readmission_30d)::BIGINT AS readmissions
+FROM flagged WHERE patient_id IS NOT NULL GROUP BY patient_id
+"""
+)
+
+_ORGANS = ORGAN_CATEGORIES
+_ORGAN = "regexp_extract(lower(diagnosis_desc), '\\b(" + "|".join(sorted(_ORGANS)) + ")\\b', 1)"
+_CATEGORY = (
+    "CASE WHEN diagnosis_desc IS NULL THEN NULL "
+    + " ".join(f"WHEN {_ORGAN} = '{k}' THEN '{v}'" for k, v in sorted(_ORGANS.items()))
+    + " ELSE 'Other' END"
+)
+
+READMISSIONS_BY_DIAGNOSIS_CATEGORY_SQL = with_silver(
+    f"""
+SELECT {_CATEGORY} AS diagnosis_category, count(*)::BIGINT AS visits, sum(is_readmission_30d)::BIGINT AS readmissions,
+       {_RATE} AS readmission_rate
+FROM flagged GROUP BY 1
+"""
+)

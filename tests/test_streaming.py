@@ -46,6 +46,10 @@ def test_ingest_accepts_checks_headers_and_reads_each_file_once(spark, scratch):
     ingest_csv(spark, land, raw, ckpt, HOSPITAL)
     ingest_csv(spark, land, raw, ckpt, HOSPITAL)
     assert read_raw(spark, raw, HOSPITAL).count() == 5
+    # A loaded file edited in place is not read again: landed files are immutable.
+    _land(land, "hospital_20240101_p000.csv", ["hospital_id,hospital_name,city,bed_count", "H9,Edited,Oslo,1"])
+    ingest_csv(spark, land, raw, ckpt, HOSPITAL)
+    assert read_raw(spark, raw, HOSPITAL).count() == 5
 
 
 def test_dimension_keeps_first_version_across_runs(spark, scratch):

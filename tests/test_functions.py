@@ -35,3 +35,18 @@ def test_half_up_rate_is_exact(spark):
         want = (q.numerator * 2 + q.denominator) // (2 * q.denominator) / 1000
         assert x == want, (r, n, x, want)
     assert spark.range(1).select(half_up_rate(F.lit(1), F.lit(0))).first()[0] is None
+
+
+def test_pseudonymize_adds_digest_and_can_drop_names(spark):
+    from wardline.functions.digest import pseudonymize
+
+    # Names made up for the test.
+    df = spark.createDataFrame([("P1", "Ann", "Lee"), ("P2", None, None)], "patient_id string, first string, last string")
+    kept = pseudonymize(df, ["first", "last"], "digest")
+    assert kept.columns == ["patient_id", "first", "last", "digest"]
+    dropped = pseudonymize(df, ["first", "last"], "digest", drop_inputs=True)
+    assert dropped.columns == ["patient_id", "digest"]
+    assert [r.digest for r in dropped.orderBy("patient_id").collect()] == [
+        "86b01938ff012a6e91810b1ff8001cc281f2e704b34f1cd590ba5361b85a05bd",
+        "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855",
+    ]

@@ -1,8 +1,9 @@
 """PageRank and connected components against brute force on small made-up graphs."""
 
 import numpy as np
+import pytest
 
-from wardline.operators.graph import connected_components, pagerank
+from wardline.operators.graph import connected_components, edge_components, pagerank
 
 
 def test_pagerank_matches_power_iteration(spark):
@@ -31,3 +32,37 @@ def test_components_follow_chains(spark):
     df = spark.createDataFrame(links, "node string, group string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {"p1": "p1", "p2": "p1", "p3": "p1", "p4": "p4", "p5": "p5", "p6": "p5"}
+
+
+def test_long_chain_is_one_component(spark):
+    # Neighbours in the chain have distant ids, so labels can't simply slide along it.
+    ids = [(i * 7919) % 100_003 for i in range(300)]
+    links = [(a, i) for i, a in enumerate(ids)] + [(b, i) for i, b in enumerate(ids[1:])]
+    got = connected_components(spark.createDataFrame(links, "node long, group long")).collect()
+    assert len(got) == 300
+    assert {r.component for r in got} == {min(ids)}
+
+
+def test_edge_components_match_union_find(spark):
+    rng = np.random.default_rng(3)
+    edges = [tuple(map(int, e)) for e in rng.integers(0, 400, (260, 2))]
+    root = {n: n for e in edges if e[0] != e[1] for n in e}
+
+    def find(n):
+        while root[n] != n:
+            n = root[n]
+        return n
+
+    for a, b in edges:
+        if a != b:
+            ra, rb = find(a), find(b)
+            root[max(ra, rb)] = min(ra, rb)
+    got = edge_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert {r.node: r.component for r in got} == {n: find(n) for n in root}
+    assert len(got) == len(root)
+
+
+def test_pagerank_raises_without_convergence(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError):
+        pagerank(edges, max_iterations=2)

@@ -1,7 +1,7 @@
 """Iterative graph algorithms as DataFrame jobs: weighted PageRank and
 connected components.
 
-Each iteration is a join plus an aggregation; the driver only receives one or
+Each iteration is a few joins and aggregations; the driver only receives one or
 two numbers per iteration (convergence measures). Lineage is cut with
 ``checkpoint()`` into the session's checkpoint folder every iteration, so
 plans stay small and a lost executor recomputes from the last checkpoint.
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.session import checkpoint_dir
+from wardline.session import checkpoint_dir, materialize
+
 
 def pagerank(
     edges: DataFrame,
@@ -27,7 +28,8 @@ def pagerank(
 
     rank(v) = (1 - d) / N + d * (sum over edges u->v of rank(u) * w / out(u)
     + mass of nodes without out-edges / N). Iterates until the ranks change by
-    less than ``tolerance`` in total (L1).
+    less than ``tolerance`` in total (L1); raises if they still do after
+    ``max_iterations``.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -61,32 +63,61 @@ def pagerank(
         ranks = new.select("node", "has_out", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iterations} iterations")
 
 
-def connected_components(links: DataFrame, node: str = "node", group: str = "group", max_iterations: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Components of the bipartite graph of nodes and the groups they belong to.
 
     Two nodes sharing a group are linked, and chains of links of any length
-    join one component. Labels propagate as minima: each group takes the
-    smallest label of its nodes, each node the smallest label of its groups,
-    until nothing changes. No pairs of nodes are ever formed, so a group
-    shared by very many nodes costs one aggregation row per partition.
-    Returns (node, component) with component the smallest node id.
+    join one component. Each node is linked to the smallest node of its group
+    only, so no pairs of nodes are formed within a group. Returns
+    (node, component) with component the smallest node id.
     """
-    spark = links.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(links.sparkSession)
     pairs = links.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
-    labels = pairs.groupBy("n").agg(F.min("n").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        group_min = pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        new = pairs.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("label"))
-        new = new.join(labels.withColumnRenamed("label", "old"), "n").select(
-            "n", F.least("label", "old").alias("label"), "old"
-        ).checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).count()
-        labels = new.select("n", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    first = pairs.groupBy("g").agg(F.min("n").alias("first"))
+    labels = edge_components(pairs.join(first, "g"), "n", "first")
+    nodes = pairs.select("n").distinct().join(labels, F.col("n") == F.col("node"), "left")
+    return nodes.select(F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
+
+
+def edge_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Components of an undirected graph given by its edges.
+
+    Alternates two steps that re-hang edges without ever adding any: each node
+    links its larger neighbours to its smallest one, then its smaller
+    neighbours to the smallest of them. The number of rounds grows with the
+    logarithm of the longest chain, and the loop ends only when every
+    component is a star around its smallest node. Returns (node, component)
+    for nodes with at least one edge to another node.
+    """
+    checkpoint_dir(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    current = materialize(edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    before = None
+    while True:
+        now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == before:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                current.select("v", "v").distinct()
+            )
+        before = now
+        current = _hang_smaller(_hang_larger(current))
+
+
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Links every node's larger neighbours to the smallest of its neighbours and itself."""
+    both = edges.union(edges.select("v", "u"))
+    # Written out so that the join below sees two plain inputs and a node with
+    # very many neighbours can be split over tasks.
+    least = materialize(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
+    return materialize(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Links every node and its smaller neighbours to the smallest of them."""
+    least = materialize(edges.groupBy("u").agg(F.min("v").alias("m")))
+    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return materialize(moved.union(least).distinct())

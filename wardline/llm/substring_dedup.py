@@ -16,7 +16,9 @@ are the maximal exact repeats. Two exchanges do this:
    an earlier one holds too.
 
 Both send hashes in packed arrays, dealt by hash, with each document's repeats
-counted once. The number of buckets follows ``spark.sql.shuffle.partitions``.
+counted once, and return them in arrays dealt by document. The texts are dealt
+by document once for both. There are enough buckets for each to hold about
+``BUCKET_BYTES`` of text, so a task's memory doesn't grow with the input.
 """
 
 from __future__ import annotations
@@ -34,7 +36,13 @@ from wardline.llm.tables import slices
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PACKED = "bucket int, base long, docs binary, codes binary"
-_SHARED = "key long, bucket int, codes binary"
+_SHARED = "target int, bucket int, keys binary, codes binary"
+_KEPT = "key long, n_words long, n_removed long, kept_text binary"
+_ARROW_PACKED = pa.schema([("bucket", pa.int32()), ("base", pa.int64()), ("docs", pa.binary()), ("codes", pa.binary())])
+_ARROW_KEPT = pa.schema([("key", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.binary())])
+BUCKET_BYTES = 16 << 20
+# Constants of a linear congruential step, which spreads keys with any stride.
+_PRIME, _STEP = 2**31 - 1, 48271
 
 
 class _Words:
@@ -93,8 +101,8 @@ def _pack(bucket: np.ndarray, doc: np.ndarray, codes: np.ndarray, keys: np.ndarr
     )
 
 
-def _shared(packed: DataFrame, wide: bool) -> DataFrame:
-    """For each document, the codes it shares with an earlier one (or, of its own blocks, with a later one)."""
+def _shared(packed: DataFrame, buckets: int, wide: bool) -> DataFrame:
+    """The codes each document shares with an earlier one (or, of its own blocks, with a later one)."""
     kind = np.uint64 if wide else np.uint32
 
     def compare(table: pa.Table) -> pa.Table:
@@ -118,42 +126,49 @@ def _shared(packed: DataFrame, wide: bool) -> DataFrame:
         # Window holders stay unreported if they are first: nothing is removed from them.
         hit = earliest < key if wide else (earliest < key) | (block & (latest > key))
         code, key = code[hit], key[hit]
-        order = np.argsort(key, kind="stable")
-        code, key = code[order], key[order]
-        cuts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.empty(0, np.int64)
+        target = key % _PRIME * _STEP % _PRIME % buckets
+        order = np.argsort(target, kind="stable")
+        code, key, target = code[order], key[order], target[order]
+        cuts = np.flatnonzero(np.r_[True, target[1:] != target[:-1]]) if len(key) else np.empty(0, np.int64)
         ends = np.r_[cuts[1:], len(key)]
         return pa.table(
             [
-                pa.array(key[cuts], pa.int64()),
+                pa.array(target[cuts], pa.int32()),
                 pa.array(np.full(len(cuts), bucket), pa.int32()),
+                pa.array([key[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
                 pa.array([code[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
             ],
-            names=["key", "bucket", "codes"],
+            names=["target", "bucket", "keys", "codes"],
         )
 
-    found = packed.groupBy("bucket").applyInArrow(compare, _SHARED)
-    return found.groupBy("key").agg(F.collect_list(F.struct("bucket", "codes")).alias("shared"))
-
-
-def _found(words: _Words, shared: list, length: int, buckets: int, wide: bool) -> np.ndarray:
-    """Positions of the batch's sequences of ``length`` words that their own document got back."""
-    at, code = words.rolling(length)
-    bucket, sent = _split(code, buckets, wide)
-    sent = sent if wide else sent >> np.uint32(1)
-    kind = np.dtype([("doc", np.int32), ("bucket", np.int32), ("code", sent.dtype)])
-    hits = []
-    for doc, own in enumerate(shared):
-        for x in own or ():
-            codes = np.frombuffer(x["codes"], sent.dtype)
-            row = np.empty(len(codes), kind)
-            row["doc"], row["bucket"], row["code"] = doc, x["bucket"], codes
-            hits.append(row)
-    if not hits or not len(at):
-        return np.empty(0, np.int64)
-    hits = np.concatenate(hits)
-    # One number stands for document, bucket and code together.
-    mix = lambda d, b, c: (d.astype(np.uint64) * _FACTOR + b.astype(np.uint64)) * _FACTOR ^ c.astype(np.uint64)
-    return at[np.isin(mix(words.owner[at], bucket, sent), mix(hits["doc"], hits["bucket"], hits["code"]))]
+    return packed.groupBy("bucket").applyInArrow(compare, _SHARED)
+
+
+class _Shared:
+    """The codes that came back to the documents of one target."""
+
+    def __init__(self, table: pa.Table | None, wide: bool):
+        rows = list(zip(*(table.column(c).to_pylist() for c in ("bucket", "keys", "codes")))) if table else []
+        keys = [np.frombuffer(k, np.int64) for _, k, _ in rows]
+        codes = [np.frombuffer(c, np.uint64 if wide else np.uint32) for *_, c in rows]
+        self.wide = wide
+        self.keys = np.concatenate(keys) if rows else np.empty(0, np.int64)
+        bucket = np.repeat([b for b, *_ in rows], [len(k) for k in keys]) if rows else self.keys
+        self.items = self._item(self.keys, bucket, np.concatenate(codes) if rows else self.keys)
+
+    @staticmethod
+    def _item(key: np.ndarray, bucket: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """One number that stands for a document, a bucket and a code together."""
+        return (key.astype(np.uint64) * _FACTOR + bucket.astype(np.uint64)) * _FACTOR ^ code.astype(np.uint64)
+
+    def places(self, words: _Words, keys: np.ndarray, length: int, buckets: int) -> np.ndarray:
+        """Where the sequences of ``length`` words start that came back to their own document."""
+        if not len(self.items):
+            return np.empty(0, np.int64)
+        at, code = words.rolling(length)
+        bucket, sent = _split(code, buckets, self.wide)
+        sent = sent if self.wide else sent >> np.uint32(1)
+        return at[np.isin(self._item(keys[words.owner[at]], bucket, sent), self.items)]
 
 
 def _around(words: _Words, blocks: np.ndarray, block: int, window: int) -> np.ndarray:
@@ -173,14 +188,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
     take no part: nothing is removed from them or because of them.
     """
     block = (window + 1) // 2
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
-
-    def usable(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(batch.column("key").is_valid())
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    target = F.pmod("key", F.lit(_PRIME)) * _STEP % _PRIME % buckets
+    keyed = rows.where("key IS NOT NULL").withColumn("target", target.cast("int"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(map(usable, batches), "text"):
+        for batch in slices(batches, "text"):
             words = _Words(batch.column("text").to_pylist())
             at, code = words.rolling(block)
             bucket, sent = _split(code, buckets, wide=False)
@@ -188,37 +203,46 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
             aligned = (at - words.starts[owner]) % block == 0
             yield _pack(bucket, owner, sent | aligned.astype(np.uint32), batch.column("key").to_numpy())
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = _Words(batch.column("text").to_pylist())
-            hits = _found(words, batch.column("shared").to_pylist(), block, buckets, wide=False)
+    def windows(texts: pa.Table, found: pa.Table) -> pa.Table:
+        shared = _Shared(found, wide=False)
+        texts = texts.filter(pa.array(np.isin(texts.column("key").to_numpy(), shared.keys)))
+        packed = []
+        for batch in slices(texts.to_batches(), "text"):
+            words, keys = _Words(batch.column("text").to_pylist()), batch.column("key").to_numpy()
             at, code = words.rolling(window)
-            near = _around(words, hits, block, window)[at]
+            near = _around(words, shared.places(words, keys, block, buckets), block, window)[at]
             bucket, sent = _split(code[near], buckets, wide=True)
-            yield _pack(bucket, words.owner[at[near]], sent, batch.column("key").to_numpy())
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = _Words(batch.column("text").to_pylist())
-            hits = _found(words, batch.column("shared").to_pylist(), window, buckets, wide=True)
-            change = np.zeros(len(words.hashes) + 1, np.int64)
-            np.add.at(change, hits, 1)
-            np.add.at(change, hits + window, -1)
-            stays = change[:-1].cumsum() == 0
-            cuts = zip(words.starts.tolist(), (words.starts + words.counts).tolist())
-            kept = [stays[a:b] for a, b in cuts]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("key"),
-                    pa.array(words.counts, pa.int64()),
-                    pa.array([int(len(k) - k.sum()) for k in kept], pa.int64()),
-                    pa.array([b" ".join(compress(w, k)) for w, k in zip(words.lists, kept)], pa.binary()),
-                ],
-                names=["key", "n_words", "n_removed", "kept_text"],
-            )
-
-    touched = _shared(rows.mapInArrow(blocks, _PACKED), wide=False)
-    repeats = _shared(rows.join(touched, "key").select("key", "text", "shared").mapInArrow(windows, _PACKED), wide=True)
-    whole = rows.join(repeats, "key", "left").select("key", "text", "shared")
-    out = whole.mapInArrow(keep, "key long, n_words long, n_removed long, kept_text binary")
-    return out.select(F.col("key").alias(key), "n_words", "n_removed", F.col("kept_text").cast("string").alias("kept_text"))
+            packed.append(_pack(bucket, words.owner[at[near]], sent, keys))
+        return pa.Table.from_batches(packed, _ARROW_PACKED)
+
+    def keep(batch: pa.RecordBatch, shared: _Shared) -> pa.RecordBatch:
+        words = _Words(batch.column("text").to_pylist())
+        keys = batch.column("key").fill_null(0).to_numpy(zero_copy_only=False)
+        starts = shared.places(words, keys, window, buckets)
+        change = np.zeros(len(words.hashes) + 1, np.int64)
+        np.add.at(change, starts, 1)
+        np.add.at(change, starts + window, -1)
+        stays = change[:-1].cumsum() == 0
+        kept = [stays[a : a + n] for a, n in zip(words.starts.tolist(), words.counts.tolist())]
+        columns = [
+            batch.column("key"),
+            pa.array(words.counts, pa.int64()),
+            pa.array([int(len(k) - k.sum()) for k in kept], pa.int64()),
+            pa.array([b" ".join(compress(w, k)) for w, k in zip(words.lists, kept)], pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, schema=_ARROW_KEPT)
+
+    def keep_keyed(texts: pa.Table, found: pa.Table) -> pa.Table:
+        shared = _Shared(found, wide=True)
+        return pa.Table.from_batches([keep(b, shared) for b in slices(texts.to_batches(), "text")], _ARROW_KEPT)
+
+    def keep_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (keep(b, _Shared(None, wide=True)) for b in slices(batches, "text"))
+
+    by_target = keyed.groupBy("target")
+    touched = _shared(keyed.select("key", "text").mapInArrow(blocks, _PACKED), buckets, wide=False)
+    packed = by_target.cogroup(touched.groupBy("target")).applyInArrow(windows, _PACKED)
+    repeats = _shared(packed, buckets, wide=True)
+    kept = by_target.cogroup(repeats.groupBy("target")).applyInArrow(keep_keyed, _KEPT)
+    kept = kept.union(rows.where("key IS NULL").mapInArrow(keep_all, _KEPT))
+    return kept.select(F.col("key").alias(key), "n_words", "n_removed", F.col("kept_text").cast("string").alias("kept_text"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -77,6 +78,7 @@ class PieceCodec:
                 raise ValueError("user-defined and unused pieces are not supported")
             self.surfaces.append(surface)
         self.pieces.make_automaton()
+        self.characters = frozenset(p for p in self.ids if len(p) == 1)
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
@@ -107,43 +109,49 @@ class PieceCodec:
         size = len(text)
         starting: list[list[str]] = [[] for _ in range(size)]
         for end, piece in self.pieces.iter(text[::-1]):
-            starting[size - 1 - end].append(piece)
-        # Matches that end at one place come longest first.
-        open_places = bytearray(b"\x01") * (size + 1)
-        taken: list[str] = []
-        tried = [0] * size  # how many of a place's pieces were tried
-        at = 0
+            starting[~end].append(piece)
+        # The pieces of each place now come longest first. ``left`` has, for each piece taken,
+        # how many of its place's pieces were tried, to go on from there after a step back.
+        failed = bytearray(size + 1)
+        pairs, taken, before, at = self.pairs, [], "", 0
+        left: list[int] = []
+        tried = 0
         while at < size:
-            before = taken[-1] if taken else ""
             choices = starting[at]
-            while tried[at] < len(choices):
-                piece = choices[tried[at]]
-                tried[at] += 1
-                if open_places[at + len(piece)] and self.compatible(before, piece):
-                    taken.append(piece)
-                    at += len(piece)
-                    if at < size:
-                        tried[at] = 0
-                    break
+            while tried < len(choices):
+                piece = choices[tried]
+                tried += 1
+                end = at + len(piece)
+                if not failed[end]:
+                    fits = pairs.get((before, piece))
+                    if fits or fits is None and self.compatible(before, piece):
+                        taken.append(piece)
+                        left.append(tried)
+                        before, at, tried = piece, end, 0
+                        break
             else:
                 if not taken:
                     raise ValueError(f"no encoding of {text!r}")
-                open_places[at] = 0
+                failed[at] = 1
                 at -= len(taken.pop())
+                tried = left.pop()
+                before = taken[-1] if taken else ""
         return taken
 
     def _encode_word(self, word: str) -> bytes:
         """Ids, as packed 32-bit numbers, of one word with its leading spaces."""
+        if self.characters.issuperset(word):
+            return array("i", map(self.ids.__getitem__, self.split(word))).tobytes()
         ids: list[int] = []
         start = 0
         for at in range(len(word) + 1):
-            if at == len(word) or word[at] not in self.ids:
+            if at == len(word) or word[at] not in self.characters:
                 if at > start:
                     ids.extend(map(self.ids.__getitem__, self.split(word[start:at])))
                 if at < len(word):  # a character without a piece of its own: its bytes
                     ids.extend(self.byte_ids[b] for b in word[at].encode())
                 start = at + 1
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text, without begin or end ids."""

@@ -10,6 +10,8 @@ from wardline.plans import (
     dimensions_sql,
     gold,
     gold_sql,
+    outcomes,
+    outcomes_sql,
     quality,
     quality_sql,
     silver,
@@ -52,6 +54,7 @@ MORE = (
     + _paired(quality, quality_sql)
     + _paired(dimensions, dimensions_sql)
     + _paired(waves, waves_sql)
+    + _paired(outcomes, outcomes_sql)
     + [("incremental_kpi_refresh", waves.incremental_kpi_refresh, gold_sql.HOSPITAL_DISEASE_KPI_SQL)]
 )
 

@@ -38,3 +38,15 @@ def test_matches_brute_force_with_a_hot_entity(spark):
         result = {r.id: (r.prev_v, r.next_v, r.cum_v) for r in got.collect()}
         assert result == want, hot_rows
         assert got.count() == len(rows)
+
+
+def test_sequence_over_the_result_of_another(spark):
+    rows = [("hot" if i % 3 else f"e{i}", i, i % 4) for i in range(90)]
+    df = spark.createDataFrame(rows, "entity string, id int, v int")
+    results = []
+    for hot_rows in (10**9, 5):
+        once = sequence_scan(df, "entity", ["id"], lag=["v"], hot_rows=hot_rows, chunks=7)
+        twice = sequence_scan(once, "entity", ["id"], lag=["v"], running_sum=["v"], hot_rows=hot_rows, chunks=7)
+        results.append(sorted(twice.collect(), key=lambda r: r.id))
+        assert len(set(twice.columns)) == len(twice.columns)
+    assert [r.asDict() for r in results[0]] == [r.asDict() for r in results[1]]

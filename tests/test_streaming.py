@@ -52,6 +52,15 @@ def test_ingest_accepts_checks_headers_and_reads_each_file_once(spark, scratch):
     assert read_raw(spark, raw, HOSPITAL).count() == 5
 
 
+def test_quoted_values_stay_as_landed(spark, scratch):
+    land, raw = f"{scratch}/landing", f"{scratch}/raw"
+    lines = ["hospital_id,hospital_name,city,bed_count", 'H1,"The ""Old"" House, North",Oslo,10', 'H2,"x, y\\",Bergen,5', "H3,back\\,Oslo,7"]
+    _land(land, "hospital_20240101_p000.csv", lines)
+    assert ingest_csv(spark, land, raw, f"{scratch}/c", HOSPITAL).batches == 1
+    rows = sorted(tuple(r) for r in read_raw(spark, raw, HOSPITAL).collect())
+    assert rows == [("H1", 'The "Old" House, North', "Oslo", "10"), ("H2", "x, y\\", "Bergen", "5"), ("H3", "back\\", "Oslo", "7")]
+
+
 def test_dimension_keeps_first_version_across_runs(spark, scratch):
     land = f"{scratch}/landing"
     raw, dim = f"{scratch}/raw", f"{scratch}/dim"

@@ -62,13 +62,16 @@ def sequence_scan(
     - ``cum_<c>`` for c in ``running_sum``: sum of c over the rows so far, inclusive;
     - ``has_prev`` / ``has_next``: whether such a row exists.
 
-    NULL entities form one sequence of their own. The input is materialized
-    once; entities with more than ``hot_rows`` rows (default: the input's
+    Input columns of these names are replaced, so a sequence can be taken over
+    the result of another. NULL entities form one sequence of their own. The
+    input is materialized once; entities with more than ``hot_rows`` rows (default: the input's
     rows divided by the partition count, so there are at most that many hot
     entities) are sequenced by the range-chunked path, all others by a plain
     window partitioned by entity.
     """
     spark = df.sparkSession
+    added = ["has_prev", "has_next", *[f"{lag_prefix}{c}" for c in lag], *[f"{lead_prefix}{c}" for c in lead]]
+    df = df.drop(*added, *[f"{sum_prefix}{c}" for c in running_sum])
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = materialize(df)
     names = dict(lag_prefix=lag_prefix, lead_prefix=lead_prefix, sum_prefix=sum_prefix)

@@ -330,9 +330,17 @@ def bed_occupancy_daily(
     hospital's change days gives the occupancy between them. The work grows
     with the number of stays plus hospital-days, not with stay lengths.
     """
-    fact = rebuild_fact(Feeds.read(spark, folder)).where(
-        F.col("hospital_id").isNotNull() & F.col("admission_date").isNotNull()
-    )
+    return occupied_beds(rebuild_fact(Feeds.read(spark, folder)), first_day, last_day)
+
+
+def occupied_beds(fact: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Occupancy of a visit fact's stays from ``first_day`` to ``last_day``.
+
+    A bed is taken from the admission to the day before the discharge, at least
+    for the day of admission. Open stays last to the end; a stay discharged
+    before its admission takes no bed.
+    """
+    fact = fact.where(F.col("hospital_id").isNotNull() & F.col("admission_date").isNotNull())
     lo, end = F.to_date(F.lit(first_day)), F.date_add(F.to_date(F.lit(last_day)), 1)
     adm, dis = F.col("admission_date"), F.col("discharge_date")
     stop = (
@@ -340,9 +348,10 @@ def bed_occupancy_daily(
         .when(dis == adm, F.date_add(adm, 1))
         .when(dis > adm, dis)
     )
-    spans = fact.select(
+    # least() skips NULLs, so stays without an end are left out first.
+    spans = fact.where(stop.isNotNull()).select(
         "hospital_id", "bed_count", F.greatest(adm, lo).alias("s"), F.least(stop, end).alias("e")
-    ).where(F.col("e").isNotNull() & (F.col("s") < F.col("e")))
+    ).where(F.col("s") < F.col("e"))
     changes = spans.select("hospital_id", F.col("s").alias("day"), F.lit(1).alias("d")).unionByName(
         spans.select("hospital_id", F.col("e").alias("day"), F.lit(-1).alias("d"))
     )

@@ -175,7 +175,8 @@ BED_OCCUPANCY_DAILY_SQL = with_silver(
          least(CASE WHEN discharge_date IS NULL THEN DATE '2026-01-01'
                     WHEN discharge_date = admission_date THEN admission_date + 1
                     WHEN discharge_date > admission_date THEN discharge_date END, DATE '2026-01-01') AS e
-  FROM fact WHERE hospital_id IS NOT NULL AND admission_date IS NOT NULL),
+  FROM fact WHERE hospital_id IS NOT NULL AND admission_date IS NOT NULL
+   AND (discharge_date IS NULL OR discharge_date >= admission_date)),
 days AS (SELECT hospital_id, CAST(unnest(generate_series(s, e - 1, INTERVAL 1 DAY)) AS DATE) AS day FROM spans WHERE e IS NOT NULL AND s < e),
 beds AS (SELECT hospital_id, max(bed_count) AS bed_count FROM fact WHERE hospital_id IS NOT NULL GROUP BY 1)
 SELECT d.hospital_id, d.day, count(*)::BIGINT AS occupied, b.bed_count,

@@ -79,6 +79,20 @@ def landed_file_status(landed_files: DataFrame) -> DataFrame:
     )
 
 
+def ranked_files(files: DataFrame) -> DataFrame:
+    """One feed's files with ``_rank``, their place by landing day and name.
+
+    Files are ranked within their day and the counts of earlier days are added,
+    so a task sorts the files of a few days, not the whole list.
+    """
+    days = files.groupBy(F.col("landing_day").alias("_landing_day")).agg(F.count(F.lit(1)).alias("_files"))
+    earlier = Window.orderBy(F.col("_landing_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("_landing_day", F.sum("_files").over(earlier).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("landing_day").orderBy("file_name"))
+    joined = files.withColumn("_place", place).join(F.broadcast(before), F.col("landing_day").eqNullSafe(F.col("_landing_day")))
+    return joined.withColumn("_rank", F.coalesce("_before", F.lit(0)) + F.col("_place")).drop("_place", "_before", "_landing_day")
+
+
 def accepted_lines(feed_lines: DataFrame, landed_files: DataFrame, feed: str) -> DataFrame:
     """Lines of accepted files of one feed, with their landing day.
 
@@ -87,9 +101,7 @@ def accepted_lines(feed_lines: DataFrame, landed_files: DataFrame, feed: str) ->
     otherwise.
     """
     status = landed_file_status(landed_files).where(F.col("feed") == feed)
-    # Ranked over the feed's file list (one row per file), then filtered.
-    rank = F.dense_rank().over(Window.partitionBy("feed").orderBy("landing_day", "file_name"))
-    files = status.withColumn("_rank", rank.cast("long")).where(F.col("accepted")).select(
+    files = ranked_files(status).where(F.col("accepted")).select(
         F.col("file_name").alias("src_file"), "landing_day", "_rank"
     )
     lines = feed_lines.join(files, "src_file", "inner")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.functions.parsing import landing_day_of
-from wardline.streaming.storage import AppendTable, make_dirs, read_text, write_text
+from wardline.streaming.storage import AppendTable, CountedBatches, make_dirs, read_text, write_text
 
 # Lineage columns of raw rows; the first four order lines by arrival.
 LINEAGE_ORDER = ["landing_day", "src_file", "src_offset", "src_seq"]
@@ -159,6 +159,9 @@ def ingest_csv(
         spark.readStream.schema(schema)
         .option("header", False)
         .option("mode", "PERMISSIVE")
+        # A quote within a quoted value is doubled; a backslash is an ordinary character.
+        .option("quote", '"')
+        .option("escape", '"')
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .option("maxFileAge", "36500d")
         .option("pathGlobFilter", "*.csv")
@@ -171,18 +174,15 @@ def ingest_csv(
         F.col("_metadata.file_block_start").alias("_offset"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
     )
-    bounded = bool(max_files)
+    load = CountedBatches(lambda df, bid: _append_accepted(df, bid, cols, table, refused, bool(max_files)))
     query = (
-        stream.writeStream.foreachBatch(
-            lambda df, bid: _append_accepted(df, bid, cols, table, refused, bounded)
-        )
+        stream.writeStream.foreachBatch(load)
         .option("checkpointLocation", f"{checkpoint}/stream")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    batches = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
-    return IngestResult(batches, table.path, refused.path)
+    return IngestResult(load.count, table.path, refused.path)
 
 
 def read_raw(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:

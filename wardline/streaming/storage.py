@@ -146,3 +146,18 @@ class SnapshotTable:
         target = f"{self.path}/v={(started[-1] + 1 if started else 1):010d}"
         df.write.mode("overwrite").parquet(target)
         return target
+
+
+class CountedBatches:
+    """A ``foreachBatch`` function that counts the micro-batches it has completed.
+
+    A query's own progress list forgets all but the latest ones.
+    """
+
+    def __init__(self, function):
+        self.function = function
+        self.count = 0
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.function(batch, batch_id)
+        self.count += 1

@@ -9,6 +9,7 @@ break up a passage but a longer quotation gets its own span.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -35,7 +36,7 @@ SCRIPTS = {
     "hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)],
 }
 _RANGES = sorted((low, high, name) for name, own in SCRIPTS.items() for low, high in own)
-_LOWS = np.array([r[0] for r in _RANGES])
+_LOWS = [r[0] for r in _RANGES]
 
 UNKNOWN = "und"
 SWITCH_PENALTY = 6.0
@@ -45,18 +46,20 @@ GRAMS = 3
 
 def script(word: str) -> str:
     """Script of the word's first letter; "other" outside the ranges above."""
-    code = ord(next(c for c in word if c.isalpha()))
-    at = int(np.searchsorted(_LOWS, code, "right")) - 1
+    if word.isascii():
+        return "latin"
+    code = ord(next(filter(str.isalpha, word)))
+    at = bisect_right(_LOWS, code) - 1
     return _RANGES[at][2] if at >= 0 and code <= _RANGES[at][1] else "other"
 
 
 def grams(word: str) -> list[str]:
-    """The letters' n-grams of one to ``GRAMS`` characters, word ends marked; none without letters."""
-    letters = "".join(filter(str.isalpha, word)).lower()
+    """Each ``GRAMS`` characters in a row of the word's letters, its ends marked; none without letters."""
+    letters = (word if word.isalpha() else "".join(filter(str.isalpha, word))).lower()
     if not letters:
         return []
     marked = f"<{letters}>"
-    return [marked[i : i + n] for n in range(1, GRAMS + 1) for i in range(len(marked) - n + 1)]
+    return [marked[i : i + GRAMS] for i in range(len(marked) - GRAMS + 1)]
 
 
 class LanguageModel:
@@ -74,14 +77,15 @@ class LanguageModel:
             else:
                 self.scripts[item][place[lang]] += n
         table = np.log(table / table.sum(axis=0))
-        # Long and short n-grams overlap; without this their evidence would count several times.
+        # N-grams overlap; undivided, their evidence would count several times.
         self.scores = (table - table.mean(axis=1, keepdims=True)) / GRAMS
         self.items = items
         total = sum(self.scripts.values()) + 1
-        self.barred = {}
+        self.barred: dict[str, np.ndarray] = {}
         for name, own in self.scripts.items():
             used = own / total >= 0.01
-            self.barred[name] = np.where(used, 0.0, -50.0) if used.any() else np.zeros(len(languages))
+            if used.any() and not used.all():
+                self.barred[name] = np.where(used, 0.0, -50.0)
         self.known: dict[str, int] = {}
         self.rows = np.zeros((0, len(languages)))
         self.letters = np.zeros(0, np.int64)
@@ -97,8 +101,9 @@ class LanguageModel:
         sums = np.vstack([np.zeros(len(self.languages)), self.scores[flat].cumsum(axis=0)])
         ends = lengths.cumsum()
         rows = sums[ends] - sums[ends - lengths]
-        for i in np.flatnonzero(lengths):
-            rows[i] += self.barred[script(fresh[i])]
+        if self.barred:
+            for i in np.flatnonzero(lengths):
+                rows[i] += self.barred.get(script(fresh[i]), 0.0)
         self.known.update(zip(fresh, range(len(self.rows), len(self.rows) + len(fresh))))
         self.rows = np.vstack([self.rows, rows])
         self.letters = np.r_[self.letters, [sum(map(str.isalpha, w)) for w in fresh]].astype(np.int64)
@@ -159,7 +164,7 @@ def best_sequences(scores: np.ndarray, rows: np.ndarray, starts: np.ndarray, siz
     return states
 
 
-def train(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = 2000) -> LanguageModel:
+def train(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = 1000) -> LanguageModel:
     """A model of the languages found in the ``usable`` rows with a text and a language.
 
     Learns from about ``sample`` texts of each language, chosen by a hash of
@@ -175,13 +180,16 @@ def train(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, str], Counter] = {}
         for batch in slices(batches, "text"):
+            words: dict[str, Counter] = {}
             for own, body in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                for word, n in Counter(body.split()).items():
-                    if parts := grams(word):
-                        held = found.setdefault((own, "gram"), Counter())
-                        for part in parts:
-                            held[part] += n
-                        found.setdefault((own, "script"), Counter())[script(word)] += n
+                words.setdefault(own, Counter()).update(body.split())
+            for own, counted in words.items():
+                parts, scripts = (found.setdefault((own, kind), Counter()) for kind in ("gram", "script"))
+                for word, n in counted.items():
+                    if cut := grams(word):
+                        scripts[script(word)] += n
+                        for part in cut:
+                            parts[part] += n
         flat = [(*k, item, n) for k, own in found.items() for item, n in own.items()]
         columns = list(zip(*flat)) or [[]] * 4
         yield pa.RecordBatch.from_arrays(

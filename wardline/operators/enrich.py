@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,12 @@ from wardline.schemas import FACT_COLUMNS
 
 
 def enrich_visits(
-    visits: DataFrame, patients: DataFrame, hospitals: DataFrame, diagnoses: DataFrame, keep: tuple[str, ...] = ()
+    visits: DataFrame,
+    patients: DataFrame,
+    hospitals: DataFrame,
+    diagnoses: DataFrame,
+    keep: tuple[str, ...] = (),
+    columns: Sequence[str] = FACT_COLUMNS,
 ) -> DataFrame:
     """Left-joins typed visits to the three dimensions by exact key text.
 
@@ -19,7 +26,9 @@ def enrich_visits(
     and diagnoses are small and bounded; Spark broadcasts them when their
     estimated size is under the broadcast threshold (and AQE re-checks at run
     time), while the patient join, which grows with the data, shuffles.
-    ``keep`` names extra visit columns (such as lineage) to carry through.
+    ``keep`` names extra visit columns (such as lineage) to carry through;
+    ``columns`` are the fact columns wanted. A dimension none of whose
+    attributes is wanted isn't joined, as the join would change nothing.
     """
     p = patients.select(
         "patient_id",
@@ -34,9 +43,7 @@ def enrich_visits(
         "hospital_id", "hospital_name", F.col("city").alias("hospital_city"), "bed_count"
     ).where(F.col("hospital_id").isNotNull())
     d = diagnoses.select("diagnosis_code", "diagnosis_desc").where(F.col("diagnosis_code").isNotNull())
-    return (
-        visits.join(p, "patient_id", "left")
-        .join(h, "hospital_id", "left")
-        .join(d, "diagnosis_code", "left")
-        .select(*FACT_COLUMNS, *keep)
-    )
+    for dimension, key in ((p, "patient_id"), (h, "hospital_id"), (d, "diagnosis_code")):
+        if (set(dimension.columns) - {key}) & set(columns):
+            visits = visits.join(dimension, key, "left")
+    return visits.select(*columns, *keep)

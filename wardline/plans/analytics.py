@@ -40,7 +40,7 @@ def flagged_fact(feeds: Feeds, columns=(), lag=(), lead=()) -> DataFrame:
     passed in; the rest of the fact is then never computed.
     """
     keep = list(dict.fromkeys([*SEQUENCE_INPUTS, *columns, *lag, *lead]))
-    return flag_readmissions(rebuild_fact(feeds).select(*keep), lag=lag, lead=lead)
+    return flag_readmissions(rebuild_fact(feeds, keep), lag=lag, lead=lead)
 
 
 def _rate_table(df: DataFrame, by: list[str] | str) -> DataFrame:
@@ -130,7 +130,7 @@ def top_hospitals_by_readmission(spark: SparkSession, folder: str, k: int = 20,
 
 def hospital_cost_per_bed(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly spending per bed for each hospital."""
-    fact = rebuild_fact(Feeds.read(spark, folder)).where(
+    fact = rebuild_fact(Feeds.read(spark, folder), ["hospital_id", "admission_date", "cost", "bed_count"]).where(
         F.col("hospital_id").isNotNull() & F.col("admission_date").isNotNull()
     )
     agg = fact.groupBy("hospital_id", F.year("admission_date").alias("admission_year")).agg(
@@ -143,7 +143,7 @@ def hospital_cost_per_bed(spark: SparkSession, folder: str) -> DataFrame:
 
 def cost_rollup_hospital_month(spark: SparkSession, folder: str) -> DataFrame:
     """Visits and cost rolled up from hospital and month to hospital to all."""
-    fact = rebuild_fact(Feeds.read(spark, folder)).withColumn("admission_month", F.trunc("admission_date", "month"))
+    fact = rebuild_fact(Feeds.read(spark, folder), ["hospital_id", "admission_date", "cost"]).withColumn("admission_month", F.trunc("admission_date", "month"))
     rolled = fact.rollup("hospital_id", "admission_month").agg(
         F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("visits"), F.sum("cost").alias("total_cost")
     )
@@ -153,7 +153,7 @@ def cost_rollup_hospital_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_patients_per_hospital(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct patients and visits per hospital."""
-    fact = rebuild_fact(Feeds.read(spark, folder))
+    fact = rebuild_fact(Feeds.read(spark, folder), ["hospital_id", "patient_id"])
     return fact.groupBy("hospital_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_distinct("patient_id").alias("patients"),
@@ -163,7 +163,7 @@ def distinct_patients_per_hospital(spark: SparkSession, folder: str) -> DataFram
 
 def new_vs_returning_patients_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Per admission month, first-time and returning patients."""
-    fact = rebuild_fact(Feeds.read(spark, folder)).where(
+    fact = rebuild_fact(Feeds.read(spark, folder), ["patient_id", "admission_date"]).where(
         F.col("patient_id").isNotNull() & F.col("admission_date").isNotNull()
     )
     months = fact.select("patient_id", F.trunc("admission_date", "month").alias("admission_month")).distinct()
@@ -208,7 +208,7 @@ def cost_outlier_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visits costing more than three times their diagnosis description's median cost."""
     # Read twice (medians and the final comparison), so written once.
     fact = materialize(
-        rebuild_fact(Feeds.read(spark, folder))
+        rebuild_fact(Feeds.read(spark, folder), ["visit_id", "hospital_id", "diagnosis_desc", "cost"])
         .where(F.col("visit_id").isNotNull() & F.col("cost").isNotNull())
         .select("visit_id", "hospital_id", "diagnosis_desc", "cost")
     )
@@ -306,7 +306,7 @@ def rolling_90d_readmission_rate(spark: SparkSession, folder: str, days: int = 9
 
 def length_of_stay_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Length-of-stay statistics per hospital and diagnosis description."""
-    fact = rebuild_fact(Feeds.read(spark, folder))
+    fact = rebuild_fact(Feeds.read(spark, folder), ["hospital_id", "diagnosis_desc", "admission_date", "discharge_date"])
     adm, dis = F.col("admission_date"), F.col("discharge_date")
     los = F.datediff(dis, adm)
     stay = adm.isNotNull() & dis.isNotNull() & (dis >= adm)
@@ -330,7 +330,7 @@ def bed_occupancy_daily(
     hospital's change days gives the occupancy between them. The work grows
     with the number of stays plus hospital-days, not with stay lengths.
     """
-    return occupied_beds(rebuild_fact(Feeds.read(spark, folder)), first_day, last_day)
+    return occupied_beds(rebuild_fact(Feeds.read(spark, folder), ["hospital_id", "bed_count", "admission_date", "discharge_date"]), first_day, last_day)
 
 
 def occupied_beds(fact: DataFrame, first_day: str, last_day: str) -> DataFrame:
@@ -389,7 +389,7 @@ def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
     in the week of their admission. Candidates are only stays admitted in a
     covered week, so the join stays close to the number of true overlaps.
     """
-    fact = rebuild_fact(Feeds.read(spark, folder)).where(
+    fact = rebuild_fact(Feeds.read(spark, folder), ["patient_id", "visit_id", "hospital_id", "admission_date", "discharge_date"]).where(
         F.col("visit_id").isNotNull()
         & F.col("patient_id").isNotNull()
         & F.col("admission_date").isNotNull()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.kpi import readmission_kpis
+from wardline.operators.readmission import FLAG_INPUTS
 from wardline.operators.readmission import readmission_flags as flag_table
 from wardline.plans.silver import diagnosis_dimension, rebuild_fact
 from wardline.sources.tables import Feeds
@@ -15,7 +16,7 @@ DEFAULT_DIAGNOSIS_CODE = "DG0001"
 
 
 def flags_of(feeds: Feeds) -> DataFrame:
-    return flag_table(rebuild_fact(feeds))
+    return flag_table(rebuild_fact(feeds, FLAG_INPUTS))
 
 
 def kpis_of(feeds: Feeds, loaded_at: Column | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ incrementally; these batch forms rebuild them from every landed line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from wardline.operators.enrich import enrich_visits
 from wardline.operators.versions import first_per_key, latest_per_key
 from wardline.schemas import (
     DIAGNOSIS_DIM_COLUMNS,
+    FACT_COLUMNS,
     HOSPITAL_DIM_COLUMNS,
     PATIENT_DIM_COLUMNS,
     typed_hospitals,
@@ -50,10 +53,10 @@ def current_visit_lines(feeds: Feeds, with_lineage: bool = False) -> DataFrame:
     return latest_per_key(feeds.accepted("visit"), "visit_id", values=values)
 
 
-def rebuild_fact(feeds: Feeds) -> DataFrame:
-    """The whole enriched visit fact from every accepted line and the dimensions."""
+def rebuild_fact(feeds: Feeds, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The enriched visit fact from every accepted line and the dimensions that ``columns`` need."""
     visits = typed_visits(current_visit_lines(feeds))
-    return enrich_visits(visits, patient_dimension(feeds), hospital_dimension(feeds), diagnosis_dimension(feeds))
+    return enrich_visits(visits, patient_dimension(feeds), hospital_dimension(feeds), diagnosis_dimension(feeds), columns=columns)
 
 
 def visit_enrichment_rebuild(spark: SparkSession, folder: str) -> DataFrame:

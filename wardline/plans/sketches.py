@@ -24,7 +24,7 @@ def approx_distinct_patients_per_hospital(spark: SparkSession, folder: str, rsd:
     The sketch merges map-side, so a hospital with a huge share of visits
     shuffles one small sketch per partition instead of its patient ids.
     """
-    fact = rebuild_fact(Feeds.read(spark, folder))
+    fact = rebuild_fact(Feeds.read(spark, folder), ["hospital_id", "patient_id"])
     return fact.groupBy("hospital_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.approx_count_distinct("patient_id", rsd).cast("long").alias("patients_estimate"),
@@ -35,7 +35,7 @@ def approx_cost_quantiles_by_diagnosis(
     spark: SparkSession, folder: str, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Approximate median, 90th and 99th percentile cost per diagnosis description."""
-    fact = rebuild_fact(Feeds.read(spark, folder)).where(F.col("cost").isNotNull())
+    fact = rebuild_fact(Feeds.read(spark, folder), ["diagnosis_desc", "cost"]).where(F.col("cost").isNotNull())
     q = F.percentile_approx(F.col("cost").cast("double"), [0.5, 0.9, 0.99], accuracy)
     agg = fact.groupBy("diagnosis_desc").agg(F.count(F.lit(1)).alias("visits"), q.alias("_q"))
     return agg.select("diagnosis_desc", "visits", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
@@ -48,7 +48,7 @@ def approx_top_diagnoses_per_hospital(spark: SparkSession, folder: str, share: f
     is bounded by hospitals x descriptions whatever the visit volume; the
     counts reported are therefore exact, well inside the allowed error.
     """
-    fact = rebuild_fact(Feeds.read(spark, folder)).where(
+    fact = rebuild_fact(Feeds.read(spark, folder), ["hospital_id", "diagnosis_desc"]).where(
         F.col("hospital_id").isNotNull() & F.col("diagnosis_desc").isNotNull()
     )
     pairs = fact.groupBy("hospital_id", "diagnosis_desc").agg(F.count(F.lit(1)).alias("visits_estimate"))
@@ -75,5 +75,5 @@ def stratified_visit_sample(
     spark: SparkSession, folder: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """A 1% sample of visits within each hospital, reproducible by seed."""
-    fact = rebuild_fact(Feeds.read(spark, folder)).where(F.col("visit_id").isNotNull())
+    fact = rebuild_fact(Feeds.read(spark, folder), ["visit_id", "hospital_id", "admission_date", "cost"]).where(F.col("visit_id").isNotNull())
     return bernoulli_sample(fact, "visit_id", fraction, seed).select("visit_id", "hospital_id", "admission_date", "cost")

@@ -39,8 +39,8 @@ def _same(a: DataFrame, b: DataFrame, cols: list[str]) -> Column:
 def kpi_change_between_waves(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) -> DataFrame:
     """KPI rows before and after the wave landing from ``cut``, side by side."""
     feeds = Feeds.read(spark, folder)
-    before = readmission_kpis(readmission_flags(rebuild_fact(_before(feeds, cut)))).alias("b")
-    after = readmission_kpis(readmission_flags(rebuild_fact(feeds))).alias("a")
+    before = readmission_kpis(readmission_flags(rebuild_fact(_before(feeds, cut), FLAG_INPUTS))).alias("b")
+    after = readmission_kpis(readmission_flags(rebuild_fact(feeds, FLAG_INPUTS))).alias("a")
     joined = before.join(after, _same(before, after, KPI_KEYS), "full")
     keys = [F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in KPI_KEYS]
     return joined.select(
@@ -59,8 +59,8 @@ def late_visit_reflag(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT)
     """Visits whose flag or gap changed once the wave from ``cut`` arrived."""
     feeds = Feeds.read(spark, folder)
     cols = ["visit_id", "patient_id", "is_readmission_30d", "days_since_last_visit"]
-    before = readmission_flags(rebuild_fact(_before(feeds, cut))).where(F.col("visit_id").isNotNull()).select(*cols)
-    after = readmission_flags(rebuild_fact(feeds)).where(F.col("visit_id").isNotNull()).select(*cols)
+    before = readmission_flags(rebuild_fact(_before(feeds, cut), FLAG_INPUTS)).where(F.col("visit_id").isNotNull()).select(*cols)
+    after = readmission_flags(rebuild_fact(feeds, FLAG_INPUTS)).where(F.col("visit_id").isNotNull()).select(*cols)
     j = before.alias("b").join(after.alias("a"), "visit_id")
     changed = (F.col("b.is_readmission_30d") != F.col("a.is_readmission_30d")) | ~F.col("b.days_since_last_visit").eqNullSafe(
         F.col("a.days_since_last_visit")
@@ -144,7 +144,7 @@ def incremental_kpi_refresh(spark: SparkSession, folder: str, cut: str = DEFAULT
     feeds = Feeds.read(spark, folder)
     store = f"{checkpoint_dir(spark).rstrip('/')}/incremental-kpi"
     base = f"{store}/{uuid.uuid4().hex}"
-    fact1 = rebuild_fact(_before(feeds, cut)).select(*FLAG_INPUTS)
+    fact1 = rebuild_fact(_before(feeds, cut), FLAG_INPUTS)
     fact1.write.parquet(f"{base}/fact_v1")
     fact1 = spark.read.parquet(f"{base}/fact_v1")
     flags1 = flag_readmissions(fact1).select(*FLAG_COLUMNS)

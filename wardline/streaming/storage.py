@@ -9,12 +9,14 @@ Two layouts cover every table the streaming jobs keep:
 - A *snapshot table* keeps whole versions, ``v=<n>``. An upsert reads the
   newest complete version and writes the next one, so readers never see a
   half-written table and a failed write leaves the previous version in place.
-  Every upsert rewrites the table; a very large fact would rather live in a
-  table format with row-level MERGE.
+  Every write replaces the whole table, which suits dimensions and reports;
+  large tables with a key are kept by ``wardline.streaming.upsert``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,6 +44,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a file that must not exist yet; readers see all of it or nothing."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    fs, p = _fs(spark, path)
+    if fs.exists(p) or not fs.rename(_fs(spark, draft)[1], p):
+        raise FileExistsError(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)

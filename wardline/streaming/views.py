@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from wardline.streaming.loaders import read_dimension, read_fact
 from wardline.streaming.refresh import Warehouse
-from wardline.streaming.storage import AppendTable, path_exists
+from wardline.streaming.storage import AppendTable, SnapshotTable
 from wardline.streaming.ingest import raw_schema
 from wardline.sources.landing import FEED_COLUMNS
 
@@ -28,8 +28,9 @@ def register_views(spark: SparkSession, warehouse: str) -> list[str]:
         names.append(f"silver_dim_{dim}")
     read_fact(spark, wh.fact).createOrReplaceTempView("silver_fact_visit")
     names.append("silver_fact_visit")
-    if path_exists(spark, wh.kpi):
-        spark.read.parquet(wh.kpi).createOrReplaceTempView("gold_hospital_disease_kpi")
+    kpi = SnapshotTable(spark, wh.kpi)
+    if kpi.exists():
+        kpi.read().createOrReplaceTempView("gold_hospital_disease_kpi")
         names.append("gold_hospital_disease_kpi")
     return names
 

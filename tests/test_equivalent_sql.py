@@ -10,10 +10,14 @@ from wardline.plans import (
     dimensions_sql,
     gold,
     gold_sql,
+    loads,
+    loads_sql,
     outcomes,
     outcomes_sql,
     quality,
     quality_sql,
+    release,
+    release_sql,
     silver,
     waves,
     waves_sql,
@@ -55,6 +59,8 @@ MORE = (
     + _paired(dimensions, dimensions_sql)
     + _paired(waves, waves_sql)
     + _paired(outcomes, outcomes_sql)
+    + _paired(loads, loads_sql)
+    + _paired(release, release_sql)
     + [("incremental_kpi_refresh", waves.incremental_kpi_refresh, gold_sql.HOSPITAL_DISEASE_KPI_SQL)]
 )
 

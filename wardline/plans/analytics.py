@@ -65,19 +65,28 @@ def completed_years(born: Column, on: Column) -> Column:
     return F.year(on) - F.year(born) - F.when(before_birthday, 1).otherwise(0)
 
 
+def age_band() -> Column:
+    """Band of the patient's age at admission, NULL before birth or without a date."""
+    age = completed_years(F.col("dob"), F.col("admission_date"))
+    return F.when(age >= 0, _banded(age, AGE_BANDS))
+
+
+def gender_code() -> Column:
+    """The gender in upper case without outer spaces, NULL if nothing is left."""
+    code = F.upper(F.trim("gender"))
+    return F.when(code != "", code)
+
+
 def age_band_readmission(spark: SparkSession, folder: str) -> DataFrame:
     """Readmission rate by the patient's age band at admission."""
     f = flagged_fact(Feeds.read(spark, folder), columns=["dob"])
-    age = completed_years(F.col("dob"), F.col("admission_date"))
-    banded = f.withColumn("age_band", F.when(age >= 0, _banded(age, AGE_BANDS)))
-    return _rate_table(banded, "age_band")
+    return _rate_table(f.withColumn("age_band", age_band()), "age_band")
 
 
 def gender_readmission(spark: SparkSession, folder: str) -> DataFrame:
     """Readmission rate by gender code, cleaned of case and spaces."""
     f = flagged_fact(Feeds.read(spark, folder), columns=["gender"])
-    code = F.upper(F.trim("gender"))
-    return _rate_table(f.withColumn("gender_code", F.when(code != "", code)), "gender_code")
+    return _rate_table(f.withColumn("gender_code", gender_code()), "gender_code")
 
 
 def patient_travel_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,13 +9,15 @@ _AGE = (
     "(month(admission_date) = month(dob) AND day(admission_date) < day(dob)) THEN 1 ELSE 0 END"
 )
 
+AGE_BAND_OF_VISIT = f"""CASE WHEN {_AGE} IS NULL OR {_AGE} < 0 THEN NULL WHEN {_AGE} <= 17 THEN '0-17' WHEN {_AGE} <= 34 THEN '18-34'
+                  WHEN {_AGE} <= 49 THEN '35-49' WHEN {_AGE} <= 64 THEN '50-64' WHEN {_AGE} <= 79 THEN '65-79' ELSE '80+' END"""
+
 AGE_BAND_READMISSION_SQL = with_silver(
     f"""
 SELECT age_band, count(*)::BIGINT AS visits, sum(is_readmission_30d)::BIGINT AS readmissions, {_RATE} AS readmission_rate
 FROM (SELECT is_readmission_30d,
-             CASE WHEN age IS NULL OR age < 0 THEN NULL WHEN age <= 17 THEN '0-17' WHEN age <= 34 THEN '18-34'
-                  WHEN age <= 49 THEN '35-49' WHEN age <= 64 THEN '50-64' WHEN age <= 79 THEN '65-79' ELSE '80+' END AS age_band
-      FROM (SELECT *, {_AGE} AS age FROM flagged))
+             {AGE_BAND_OF_VISIT} AS age_band
+      FROM flagged)
 GROUP BY ALL
 """
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def store(df, name: str, target: str | None = None):
+    """Writes ``df`` as a table of its own and returns it read back.
+
+    ``target`` is a folder that doesn't exist yet; by default it is a new one
+    in the checkpoint folder.
+    """
+    target = target or f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def materialize(df):
     """Writes ``df`` once into the checkpoint folder and returns it read back.
 

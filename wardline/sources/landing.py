@@ -93,15 +93,15 @@ def ranked_files(files: DataFrame) -> DataFrame:
     return joined.withColumn("_rank", F.coalesce("_before", F.lit(0)) + F.col("_place")).drop("_place", "_before", "_landing_day")
 
 
-def accepted_lines(feed_lines: DataFrame, landed_files: DataFrame, feed: str) -> DataFrame:
-    """Lines of accepted files of one feed, with their landing day.
+def accepted_lines(feed_lines: DataFrame, landed_files: DataFrame, feed: str, loadable: Column | None = None) -> DataFrame:
+    """Lines of accepted files of one feed (or of those meeting ``loadable``), with their landing day.
 
     The landed-file list is small next to the lines; the planner broadcasts it
     when its estimated size is under the broadcast threshold and sort-merges
     otherwise.
     """
     status = landed_file_status(landed_files).where(F.col("feed") == feed)
-    files = ranked_files(status).where(F.col("accepted")).select(
+    files = ranked_files(status).where(F.col("accepted") if loadable is None else loadable).select(
         F.col("file_name").alias("src_file"), "landing_day", "_rank"
     )
     lines = feed_lines.join(files, "src_file", "inner")

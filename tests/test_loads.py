@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from wardline.plans import loads
+from wardline.plans import loads, quality
 from wardline.plans.release import shared_traits
 
 HEADER = "visit_id,patient_id,hospital_id,admission_date,discharge_date,diagnosis_code,cost"
@@ -97,3 +97,41 @@ def test_traits_need_enough_patients_not_rows(spark):
     rows = spark.createDataFrame([("p1", "h"), ("p1", "h"), ("p1", None), ("p2", None)], "patient_id string, hospital_id string")
     shared, rest = shared_traits(rows, 2, traits=["hospital_id"])
     assert sorted(r.patient_id for r in shared.collect()) == ["p1", "p2"] and rest.count() == 2
+
+
+def test_types_come_from_the_first_file(spark, scratch):
+    folder = _folder(
+        spark,
+        scratch,
+        [("20240101", HEADER), ("20240201", HEADER), ("20240301", HEADER)],
+        [
+            ("20240201", 1, "1", "p", "", "2024-01-01", None, "7", "1.5"),
+            ("20240201", 2, "-2", "3", None, "2024-01-02", None, "8", "2"),
+            ("20240301", 1, "99999999999999999999", "p", "h", "2024-02-30", "x", "9", "1,5"),
+            ("20240301", 2, "3.0", "p", "h", "2024-02-03", "x", "", "-7"),
+        ],
+    )
+    found = {r.column_name: (r.position, r.inferred_type, r.misfits, (r.first_misfit_file or "")[6:14]) for r in loads.feed_schema_inference(spark, folder).collect()}
+    assert found == {
+        "visit_id": (1, "bigint", 2, "20240301"),
+        "patient_id": (2, "string", 0, ""),
+        "hospital_id": (3, "string", 0, ""),
+        "admission_date": (4, "date", 1, "20240301"),
+        "discharge_date": (5, "string", 0, ""),
+        "diagnosis_code": (6, "bigint", 0, ""),
+        "cost": (7, "double", 1, "20240301"),
+    }
+
+
+def test_quarantined_lines_get_their_own_table(spark, scratch):
+    folder = _folder(
+        spark,
+        scratch,
+        [("20240101", HEADER)],
+        [("20240101", 1, "a", "p", "h", "2024-01-05", "2024-01-02", "d", "x"), ("20240101", 2, "b", "p", "h", "2024-01-01", None, "d", "1")],
+    )
+    lines = spark.read.parquet(f"{folder}/visit_feed.parquet")
+    valid, _ = quality.quarantine_visits(lines, f"{scratch}/quarantine")
+    assert [tuple(r) for r in valid.collect()] == [tuple(r) for r in lines.where("visit_id = 'b'").collect()]
+    stored = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert [(r.visit_id, r.reasons) for r in stored] == [("a", ["bad_cost", "discharge_before_admission"])]

@@ -8,7 +8,7 @@ import time
 
 
 from wardline.streaming.dedupe import bounded_dedupe, read_emitted
-from wardline.streaming.ingest import ingest_csv, read_raw
+from wardline.streaming.ingest import ingest_csv, read_raw, read_typed
 from wardline.streaming.loaders import load_dimension, read_dimension
 
 HOSPITAL = ["hospital_id", "hospital_name", "city", "bed_count"]
@@ -61,6 +61,18 @@ def test_quoted_values_stay_as_landed(spark, scratch):
     assert rows == [("H1", 'The "Old" House, North', "Oslo", "10"), ("H2", "x, y\\", "Bergen", "5"), ("H3", "back\\", "Oslo", "7")]
 
 
+def test_inferred_types_stay_as_first_seen(spark, scratch):
+    land, raw, ckpt = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/c"
+    _land(land, "hospital_20240102_p000.csv", ["hospital_id,hospital_name,city,bed_count", "1,North,Oslo,10", "2,South,,"])
+    ingest_csv(spark, land, raw, ckpt, HOSPITAL)
+    typed = read_typed(spark, raw, ckpt, HOSPITAL)
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "string", "string", "bigint"]
+    _land(land, "hospital_20240101_p000.csv", ["hospital_id,hospital_name,city,bed_count", "H3,West,Oslo,5"])
+    ingest_csv(spark, land, raw, ckpt, HOSPITAL)
+    rows = {r.hospital_name: (r.hospital_id, r.bed_count) for r in read_typed(spark, raw, ckpt, HOSPITAL).collect()}
+    assert rows == {"North": (1, 10), "South": (2, None), "West": (None, 5)}
+
+
 def test_dimension_keeps_first_version_across_runs(spark, scratch):
     land = f"{scratch}/landing"
     raw, dim = f"{scratch}/raw", f"{scratch}/dim"

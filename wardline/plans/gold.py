@@ -9,6 +9,7 @@ from wardline.operators.kpi import readmission_kpis
 from wardline.operators.readmission import FLAG_INPUTS
 from wardline.operators.readmission import readmission_flags as flag_table
 from wardline.plans.silver import diagnosis_dimension, rebuild_fact
+from wardline.session import store
 from wardline.sources.tables import Feeds
 
 # Diagnosis code whose description the "worst hospitals" answer uses by default.
@@ -23,15 +24,18 @@ def kpis_of(feeds: Feeds, loaded_at: Column | None = None) -> DataFrame:
     return readmission_kpis(flags_of(feeds), loaded_at=loaded_at)
 
 
-
 def readmission_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per-visit 30-day readmission flags over the rebuilt fact."""
     return flags_of(Feeds.read(spark, folder))
 
 
-def hospital_disease_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    """Readmission and cost KPIs per hospital and diagnosis description."""
-    return kpis_of(Feeds.read(spark, folder))
+def hospital_disease_kpi(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Readmission and cost KPIs per hospital and diagnosis description.
+
+    Every run writes the whole table anew, to ``target`` (default: a new folder
+    in the checkpoint folder), and returns what it wrote.
+    """
+    return store(kpis_of(Feeds.read(spark, folder)), "hospital-disease-kpi", target)
 
 
 def hospital_readmission_kpi(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +79,12 @@ def rank_by_cost(kpi: DataFrame, by: str = "diagnosis_desc") -> DataFrame:
 
 def bi_readmission_rate_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Which hospital has the highest readmission rate."""
-    return rank_by_readmission_rate(hospital_disease_kpi(spark, folder))
+    return rank_by_readmission_rate(kpis_of(Feeds.read(spark, folder)))
 
 
 def bi_readmissions_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """Which diagnosis causes the most readmissions."""
-    return readmissions_by_diagnosis(hospital_disease_kpi(spark, folder))
+    return readmissions_by_diagnosis(kpis_of(Feeds.read(spark, folder)))
 
 
 def bi_worst_hospitals_for_diagnosis(
@@ -94,6 +98,6 @@ def bi_worst_hospitals_for_diagnosis(
 
 def bi_cost_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Which hospital spends most, per hospital-diagnosis pair."""
-    return rank_by_cost(hospital_disease_kpi(spark, folder))
+    return rank_by_cost(kpis_of(Feeds.read(spark, folder)))
 
 

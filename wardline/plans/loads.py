@@ -1,12 +1,14 @@
-"""Ways to load landed visits: yearly upserts, strictly typed files, and files refused for their column order."""
+"""Ways to load landed feeds: yearly upserts, strictly typed files, files refused for their column order, and inferred types."""
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.inference import TYPES, inferred_type, type_counts
 from wardline.functions.parsing import parse_date_strict, parse_money
 from wardline.operators.versions import latest_per_key
 from wardline.schemas import typed_visits
@@ -140,3 +142,38 @@ def refused_visit_recovery(spark: SparkSession, folder: str, target: str | None
 def still_refused(landed_files: DataFrame) -> DataFrame:
     """Refused files whose header lacks a name or has an unknown or repeated one."""
     return landed_file_status(landed_files).where(~F.col("accepted") & ~recoverable()).select("file_name", "feed", "header_line")
+
+
+def inferred_columns(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Each column's type in the first file of ``lines``, and how many values of later files don't fit it.
+
+    Empty values are missing ones and fit every type.
+    """
+    lines = lines.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in columns})
+    found = [
+        F.struct(F.lit(n).alias("position"), F.lit(c).alias("column_name"), type_counts(c).alias("counts")) for n, c in enumerate(columns, 1)
+    ]
+    per_file = lines.groupBy("src_file").agg(F.min(ARRIVAL).alias("place"), F.array(*found).alias("columns"))
+    per_file = store(per_file.select("src_file", "place", F.inline("columns")), "column-types")
+    first = per_file.groupBy("position").agg(F.min(F.struct("place", "counts")).alias("first"))
+    first = first.select("position", F.col("first.place").alias("first_place"), inferred_type(F.col("first.counts")).alias("inferred_type"))
+    fitting = F.coalesce(*[F.when(F.col("inferred_type") == kind, F.col(f"counts.{kind}")) for kind in TYPES])
+    later = F.when(F.col("place") > F.col("first_place"), F.col("counts.string") - fitting).otherwise(0)
+    # ``first`` has one row for each column of the feed.
+    judged = per_file.join(F.broadcast(first), "position").withColumn("misfits", later)
+    return judged.groupBy("position", "column_name", "inferred_type").agg(
+        F.sum("misfits").alias("misfits"),
+        F.min(F.when(F.col("misfits") > 0, F.struct("place", "src_file")))["src_file"].alias("first_misfit_file"),
+    )
+
+
+def feed_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Column types that each feed's first accepted file suggests, and later values that don't fit them."""
+    feeds = Feeds.read(spark, folder)
+    found = [
+        inferred_columns(feeds.accepted(feed), columns).select(
+            F.lit(feed).alias("feed"), "position", "column_name", "inferred_type", "misfits", "first_misfit_file"
+        )
+        for feed, columns in FEED_COLUMNS.items()
+    ]
+    return reduce(DataFrame.unionByName, found)

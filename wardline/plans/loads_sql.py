@@ -1,6 +1,7 @@
 """Equivalent DuckDB statements for the jobs in ``loads``."""
 
 from wardline.plans.sql_common import with_silver
+from wardline.sources.landing import FEED_COLUMNS
 
 _VALUES = "patient_id, hospital_id, admission_date, discharge_date, diagnosis_code, cost"
 
@@ -79,3 +80,36 @@ WHERE w.visit_id IS NULL OR row(a.patient_id, a.hospital_id, a.admission_date, a
   IS DISTINCT FROM row(w.patient_id, w.hospital_id, w.admission_date, w.discharge_date, w.diagnosis_code, w.cost)
 """
 )
+
+_CELLS = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, landing_day, src_file, {n} AS position, '{column}' AS column_name, nullif({column}, '') AS value FROM acc_{feed}"
+    for feed, columns in FEED_COLUMNS.items()
+    for n, column in enumerate(columns, 1)
+)
+
+FEED_SCHEMA_INFERENCE_SQL = with_silver(
+    rf"""
+, cells AS ({_CELLS}),
+placed AS (
+  SELECT *, dense_rank() OVER (PARTITION BY feed ORDER BY landing_day NULLS FIRST, src_file) AS place,
+         regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL AS is_bigint,
+         regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?') AS is_double,
+         regexp_full_match(value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(value, '%Y-%m-%d') IS NOT NULL AS is_date
+  FROM cells),
+types AS (
+  SELECT feed, position, column_name,
+         CASE WHEN count(value) = 0 THEN 'string'
+              WHEN bool_and(is_bigint) FILTER (value IS NOT NULL) THEN 'bigint'
+              WHEN bool_and(is_double) FILTER (value IS NOT NULL) THEN 'double'
+              WHEN bool_and(is_date) FILTER (value IS NOT NULL) THEN 'date'
+              ELSE 'string' END AS inferred_type
+  FROM placed WHERE place = 1 GROUP BY ALL),
+judged AS (
+  SELECT *, place > 1 AND value IS NOT NULL AND NOT
+         CASE inferred_type WHEN 'bigint' THEN is_bigint WHEN 'double' THEN is_double WHEN 'date' THEN is_date ELSE true END AS misfit
+  FROM placed JOIN types USING (feed, position, column_name))
+SELECT feed, position, column_name, inferred_type, count(*) FILTER (misfit) AS misfits,
+       arg_min(src_file, place) FILTER (misfit) AS first_misfit_file
+FROM judged GROUP BY feed, position, column_name, inferred_type
+"""
+)

@@ -15,7 +15,7 @@ from wardline.operators.readmission import FLAG_COLUMNS, FLAG_INPUTS, flag_readm
 from wardline.operators.versions import latest_per_key
 from wardline.plans.silver import diagnosis_dimension, hospital_dimension, patient_dimension, rebuild_fact
 from wardline.schemas import typed_visits
-from wardline.session import checkpoint_dir
+from wardline.session import checkpoint_dir, store
 from wardline.sources.landing import FEED_COLUMNS
 from wardline.sources.tables import Feeds
 
@@ -97,68 +97,63 @@ def _of_patients(df: DataFrame, patients: DataFrame) -> DataFrame:
     return df.join(patients, df["patient_id"].eqNullSafe(patients["patient_id"]), "left_semi")
 
 
+_ADDITIVE = ["total_visits", "total_readmissions", "total_cost", "_costed"]
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast("decimal(28,2)" if c == "total_cost" else "long").alias(c) for c in _ADDITIVE]
+    return parts.groupBy(*KPI_KEYS).agg(*sums)
+
+
 def apply_wave(
-    fact: DataFrame,
-    flags: DataFrame,
-    kpi: DataFrame,
-    wave_visits: DataFrame,
+    fact: DataFrame, flags: DataFrame, kpi: DataFrame, wave_visits: DataFrame, target: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Applies newly landed, typed and enriched visit rows to stored fact, flags and KPIs.
+    """Fact, flags and additive KPIs after newly landed, typed and enriched visits.
 
     The fact takes the wave by visit id (latest wins, NULL ids inserted). Only
     patients with a row in the wave, or whose replaced row belonged to them,
-    are sequenced again; the KPI table changes by subtracting those patients'
-    old flag aggregates and adding their new ones, so untouched groups are not
-    recomputed and groups left with no visits disappear.
+    are sequenced again. Their old flags are subtracted from the KPI groups
+    they were in and their new ones added; groups left with no visits disappear.
+
+    Only the rows of these patients and groups are written, to folders under
+    ``target``. The results read all other rows from where they are stored, so
+    the next wave can be applied to them.
     """
-    ids = wave_visits.where(F.col("visit_id").isNotNull()).select("visit_id").distinct()
+    wave = store(wave_visits, "visits", f"{target}/visits")
+    ids = wave.where(F.col("visit_id").isNotNull()).select("visit_id").distinct()
     replaced = fact.join(ids, "visit_id", "left_semi")
-    new_fact = fact.join(ids, "visit_id", "left_anti").unionByName(wave_visits)
-    touched = replaced.select("patient_id").unionByName(wave_visits.select("patient_id")).distinct()
+    new_fact = fact.join(ids, "visit_id", "left_anti").unionByName(wave)
+
+    touched = replaced.select("patient_id").unionByName(wave.select("patient_id")).distinct()
+    touched = store(touched, "patients", f"{target}/patients")
     resequenced = flag_readmissions(_of_patients(new_fact, touched)).select(*flags.columns)
-    old_flags = _of_patients(flags, touched)
-    new_flags = flags.join(touched, flags["patient_id"].eqNullSafe(touched["patient_id"]), "left_anti").unionByName(resequenced)
-    minus = _costed_kpis(old_flags)
-    plus = _costed_kpis(resequenced)
-    signed = (
-        kpi.select(*KPI_KEYS, "total_visits", "total_readmissions", "total_cost", "_costed")
-        .unionByName(minus.select(*KPI_KEYS, *[(-F.col(c)).alias(c) for c in ["total_visits", "total_readmissions", "total_cost", "_costed"]]))
-        .unionByName(plus)
-    )
-    new_kpi = signed.groupBy(*KPI_KEYS).agg(
-        F.sum("total_visits").cast("long").alias("total_visits"),
-        F.sum("total_readmissions").cast("long").alias("total_readmissions"),
-        F.sum("total_cost").cast("decimal(28,2)").alias("total_cost"),
-        F.sum("_costed").cast("long").alias("_costed"),
-    )
-    return new_fact, new_flags, new_kpi.where(F.col("total_visits") > 0)
+    resequenced = store(resequenced, "flags", f"{target}/flags")
+    untouched = flags.join(touched, _same(flags, touched, ["patient_id"]), "left_anti")
+
+    minus = _costed_kpis(_of_patients(flags, touched)).select(*KPI_KEYS, *[(-F.col(c)).alias(c) for c in _ADDITIVE])
+    change = store(_summed(minus.unionByName(_costed_kpis(resequenced))), "kpi-changes", f"{target}/kpi-changes")
+    affected = kpi.join(change, _same(kpi, change, KPI_KEYS), "left_semi").select(*KPI_KEYS, *_ADDITIVE)
+    groups = store(_summed(affected.unionByName(change)).where("total_visits > 0"), "kpis", f"{target}/kpis")
+    others = kpi.join(change, _same(kpi, change, KPI_KEYS), "left_anti").select(*KPI_KEYS, *_ADDITIVE)
+    return new_fact, untouched.unionByName(resequenced), others.unionByName(groups)
 
 
 def incremental_kpi_refresh(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) -> DataFrame:
     """KPIs after applying the wave landing from ``cut`` incrementally to stored wave-one tables.
 
-    Wave one's fact, flags and additive KPI aggregates are written to the
-    session's checkpoint folder; wave two is then applied with ``apply_wave``
-    and the updated tables are written again.
+    Wave one's fact, flags and additive KPI aggregates are stored in the
+    session's checkpoint folder; ``apply_wave`` then adds what wave two changes.
     """
     feeds = Feeds.read(spark, folder)
-    store = f"{checkpoint_dir(spark).rstrip('/')}/incremental-kpi"
-    base = f"{store}/{uuid.uuid4().hex}"
-    fact1 = rebuild_fact(_before(feeds, cut), FLAG_INPUTS)
-    fact1.write.parquet(f"{base}/fact_v1")
-    fact1 = spark.read.parquet(f"{base}/fact_v1")
-    flags1 = flag_readmissions(fact1).select(*FLAG_COLUMNS)
-    flags1.write.parquet(f"{base}/flags_v1")
-    flags1 = spark.read.parquet(f"{base}/flags_v1")
-    _costed_kpis(flags1).write.parquet(f"{base}/kpi_v1")
-    kpi1 = spark.read.parquet(f"{base}/kpi_v1")
+    base = f"{checkpoint_dir(spark)}/incremental-kpi-{uuid.uuid4().hex}"
+    fact = store(rebuild_fact(_before(feeds, cut), FLAG_INPUTS), "fact", f"{base}/first/visits")
+    flags = store(flag_readmissions(fact).select(*FLAG_COLUMNS), "flags", f"{base}/first/flags")
+    kpi = store(_costed_kpis(flags), "kpis", f"{base}/first/kpis")
 
     wave = feeds.accepted("visit").where(F.col("landing_day") >= F.to_date(F.lit(cut)))
     latest = latest_per_key(wave, "visit_id", values=FEED_COLUMNS["visit"])
     enriched = enrich_visits(
         typed_visits(latest), patient_dimension(feeds), hospital_dimension(feeds), diagnosis_dimension(feeds)
     )
-    _, flags2, kpi2 = apply_wave(fact1, flags1, kpi1, enriched.select(*FLAG_INPUTS))
-    flags2.write.parquet(f"{base}/flags_v2")
-    kpi2.write.parquet(f"{base}/kpi_v2")
-    return _finish(spark.read.parquet(f"{base}/kpi_v2"), F.current_timestamp())
+    _, _, kpi = apply_wave(fact, flags, kpi, enriched.select(*FLAG_INPUTS), f"{base}/second")
+    return _finish(kpi, F.current_timestamp())

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.functions.inference import inferred_type, parse_as, type_counts
 from wardline.functions.parsing import landing_day_of
 from wardline.streaming.storage import AppendTable, CountedBatches, make_dirs, read_text, write_text
 
@@ -188,3 +189,23 @@ def ingest_csv(
 def read_raw(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
     """The raw table's feed columns (lineage dropped)."""
     return AppendTable(spark, target).read(raw_schema(columns)).select(*columns)
+
+
+def read_typed(spark: SparkSession, target: str, checkpoint: str, columns: list[str]) -> DataFrame:
+    """The raw table's feed columns with types inferred from the first file that it has.
+
+    The types are kept in the checkpoint folder, so files loaded later can't
+    change them. Values that don't fit are NULL; the raw table keeps their text.
+    """
+    rows = AppendTable(spark, target).read(raw_schema(columns))
+    stored = read_text(spark, f"{checkpoint}/types.json")
+    if stored:
+        types = json.loads(stored)
+    else:
+        first = rows.agg(F.min(F.struct("landing_day", "src_file"))["src_file"]).first()[0]
+        of_first = rows.where(F.col("src_file") == F.lit(first)).agg(*[type_counts(c).alias(c) for c in columns])
+        types = of_first.select(*[inferred_type(F.col(c)).alias(c) for c in columns]).first().asDict()
+        if first is not None:
+            make_dirs(spark, checkpoint)
+            write_text(spark, f"{checkpoint}/types.json", json.dumps(types))
+    return rows.select(*[parse_as(c, types[c]).alias(c) for c in columns])

@@ -237,3 +237,11 @@ def test_quality_tells_held_out_texts_apart(spark):
     assert np.mean([(found[i] >= 0.5) == (i % 3 > 0) for i in range(200, 300)]) >= 0.95
     unlearned = quality.train(docs, labels.limit(0), F.lit(True))
     assert {r.score for r in quality.score(docs, unlearned).collect()} == {0.5}
+
+
+def test_best_sequences_with_many_languages():
+    scores = np.zeros((2, 300))
+    scores[0, 299], scores[1, 140] = 9.0, 9.0
+    rows = np.array([0, 0, 1, 1, 1])
+    found = language_id.best_sequences(scores, rows, np.array([0, 4]), np.array([4, 1]), penalty=2.0)
+    assert found.tolist() == [299, 299, 140, 140, 140]

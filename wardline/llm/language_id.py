@@ -143,17 +143,18 @@ def best_sequences(scores: np.ndarray, rows: np.ndarray, starts: np.ndarray, siz
     starts, sizes = starts[order], sizes[order]
     longest = int(sizes.max(initial=0))
     running = np.searchsorted(-sizes, -np.arange(longest), "left")  # texts with more than t words
-    came = np.zeros((len(rows), count), np.int8)
+    state_kind = np.min_scalar_type(count)
+    came = np.zeros((len(rows), count), state_kind)
     total = np.zeros((len(sizes), count))
     states = np.zeros(len(rows), np.int64)
-    stay = np.arange(count, dtype=np.int8)
+    stay = np.arange(count, dtype=state_kind)
     for t in range(longest):
         n = running[t]
         at = starts[:n] + t
         top = total[:n].argmax(axis=1)
         switched = total[np.arange(n), top][:, None] - penalty
         change = switched > total[:n]
-        came[at] = np.where(change, top[:, None].astype(np.int8), stay)
+        came[at] = np.where(change, top[:, None].astype(state_kind), stay)
         total[:n] = np.where(change, switched, total[:n]) + scores[rows[at]]
     state = total.argmax(axis=1)
     for t in range(longest - 1, -1, -1):

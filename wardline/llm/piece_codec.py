@@ -30,8 +30,8 @@ from wardline.llm.tables import slices
 
 SPACE = "▁"
 # Encoded words and compared pairs remembered per Python worker, up to these numbers.
-KNOWN_WORDS = 700_000
-KNOWN_PAIRS = 1_000_000
+KNOWN_WORDS = 250_000
+KNOWN_PAIRS = 250_000
 LONGEST_WORD = 64
 
 _WORD = re.compile(" *[^ ]*")

@@ -113,6 +113,19 @@ def test_weak_secrets_need_a_complement():
     assert kinds("") == [[], []]
 
 
+def test_secrets_of_env_files():
+    # Invented credentials.
+    key, secret = "AKIA" + "Q7" * 8, "wJ4/" + "aB9+" * 9
+    found = lambda text: [[(k, text[s:e]) for k, s, e in side] for side in secret_scan.scan(text)]
+    env = f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={secret}\n"
+    assert found(env) == [[("access", key)], [("token", secret)]]
+    assert found("DB_USER=admin\nDB_PASSWORD=hunter22") == [[("assign", "PASSWORD=hunter22")], [("identifier", "USER=admin")]]
+    assert found(f"export DB_USER=admin\nexport DB_KEY={secret}") == [[], [("identifier", "USER=admin"), ("token", secret)]]
+    # The value of an identifier is no secret, however random it looks.
+    assert found(f"CLIENT_ID={'Zk3x' * 6}\nAUTH_URL=https://login.example.com/") == [[], []]
+    assert found("superuser=admin password=hunter22")[1] == []
+
+
 def test_find_secrets_keeps_every_row(spark, texts):
     found = secret_scan.find_secrets(_docs(spark, texts)).collect()
     assert len(found) == len(texts) and not any(r.strong for r in found)

@@ -38,9 +38,9 @@ _NAME = re.compile("password|passwd|secret|token|api_?key", re.IGNORECASE | re.A
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{24,}")
 _IDENTIFIER = re.compile(
-    r"""\b(?:user(?:_?name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([\w.@-]{3,})""", re.IGNORECASE | re.ASCII
+    r"""(?<![^\W_])(?:user(?:_?name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([\w.@-]{3,})""", re.IGNORECASE | re.ASCII
 )
-_TOKEN = re.compile(r"(?<![\w+/=-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{20,}={0,2}", re.ASCII)
+_TOKEN = re.compile(r"(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{20,}={0,2}", re.ASCII)
 _ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]*://[^\s\"'<>]+", re.ASCII)
 
 Span = tuple[str, int, int]
@@ -60,7 +60,8 @@ def weak_spans(text: str) -> list[Span]:
     found = []
     if "=" in text or ":" in text:
         found += [("identifier", m.start(), m.end()) for m in _IDENTIFIER.finditer(text)]
-    found += [("token", m.start(), m.end()) for m in _TOKEN.finditer(text)]
+    # A random-looking value that is named as an identifier isn't a secret.
+    found += _outside([("token", m.start(), m.end()) for m in _TOKEN.finditer(text)], found)
     if "://" in text:
         found += [("endpoint", m.start(), m.end()) for m in _ENDPOINT.finditer(text)]
     return found
@@ -93,6 +94,12 @@ def linked(strong: list[Span], weak: list[Span], scopes: list[int], reach: int =
     return [(k, s, e) for k, s, e in weak if any(near(role, s, e) for role in needed[ROLES[k]])]
 
 
+def _outside(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The spans that overlap none of ``others``, which are in order of their starts."""
+    starts, ends = [s for _, s, _ in others], _running_ends([(s, e) for _, s, e in others])
+    return [x for x in spans if not ((at := bisect_left(starts, x[2])) and ends[at - 1] > x[1])]
+
+
 def _running_ends(parts: list[tuple[int, int]]) -> list[int]:
     ends: list[int] = []
     for _, end in parts:
@@ -103,10 +110,7 @@ def _running_ends(parts: list[tuple[int, int]]) -> list[int]:
 def scan(text: str) -> tuple[list[Span], list[Span]]:
     """Strong and supported weak spans, each by start, then kind. Weak spans within strong ones are left out."""
     strong = sorted(strong_spans(text), key=lambda x: (x[1], _ORDER[x[0]]))
-    weak = weak_spans(text)
-    if weak:
-        starts, ends = [s for _, s, _ in strong], _running_ends([(s, e) for _, s, e in strong])
-        weak = [x for x in weak if not ((at := bisect_left(starts, x[2])) and ends[at - 1] > x[1])]
+    weak = _outside(weak_spans(text), strong)
     if weak:
         scopes = [m.start() for m in re.finditer(r"\n\s*\n", text)] + [len(text)]
         weak = sorted(linked(strong, weak, scopes), key=lambda x: (x[1], _ORDER[x[0]]))

@@ -126,6 +126,20 @@ def test_secrets_of_env_files():
     assert found("superuser=admin password=hunter22")[1] == []
 
 
+def test_secrets_of_long_configuration_blocks():
+    # Invented credentials.
+    secret = "Zk3" + "aB9x" * 6
+    kinds = lambda text: [s[0] for s in secret_scan.scan(text)[1]]
+    env = "".join(f"OPTION_{i}=value {i}\n" for i in range(40))
+    assert kinds(f"DB_USER=admin\n{env}DB_KEY={secret}\n") == ["identifier", "token"]
+    assert kinds(f"DB_KEY={secret}\n# notes\n{env}DB_USER=admin") == ["token", "identifier"]
+    yaml = "".join(f"  option{i}: value\n" for i in range(40))
+    assert kinds(f"db:\n  user: admin\n{yaml}  key: {secret}\n") == ["identifier", "token"]
+    # Blank lines end a block, and prose between settings parts them.
+    assert kinds(f"DB_USER=admin\n{env}\nDB_KEY={secret}\n") == []
+    assert kinds(f"DB_USER=admin\nA=1\n{'and so on ' * 30}\nDB_KEY={secret}\nB=2") == []
+
+
 def test_find_secrets_keeps_every_row(spark, texts):
     found = secret_scan.find_secrets(_docs(spark, texts)).collect()
     assert len(found) == len(texts) and not any(r.strong for r in found)

@@ -23,8 +23,9 @@ from wardline.llm.jobs import tokenizer_file
 from wardline.session import checkpoint_dir
 from wardline.sources.tables import read_table
 
-# The mix has this many times the input's words. Sources weigh by a power of
-# their size below 1, which favours small ones without flattening all.
+# The mix has this many times the input's words. Every document is in it once;
+# the sources share the rest. They weigh by a power of their size below 1,
+# which favours small ones without flattening all.
 MIX_SHARE = 1.5
 MIX_POWER = 0.8
 
@@ -46,10 +47,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
+    """Every document once or twice, those of small sources more often twice; sources without a word go."""
     size = mixing.count_words("text")
     sizes = mixing.source_sizes(docs, "source", size).withColumn("weight", F.pow(F.col("source_size").cast("double"), MIX_POWER))
-    targets = mixing.target_sizes(sizes, share=MIX_SHARE, max_repeat=2)
+    repeats = mixing.target_sizes(sizes, share=MIX_SHARE - 1, max_repeat=1)
+    targets = repeats.withColumn("target", F.col("source_size") + F.col("target"))
     return mixing.repeat_rows(mixing.mix(docs, targets, size)).select(*docs.columns)
 
 

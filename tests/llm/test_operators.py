@@ -12,6 +12,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm import plain
 from wardline.llm import exact_dedup, language_id, mixing, piece_codec, quality, secret_scan, simhash, substring_dedup, token_counts, topk
 
@@ -62,6 +63,18 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert again.columns == docs.columns
 
 
+def test_corpus_mix_keeps_every_document(spark):
+    # One source has a third of all words, a hundred small ones share the rest.
+    rows = [(i, "w " * 10, "large" if i < 500 else f"s{i % 100}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id", "source").count().collect()
+    assert len(mixed) == 1500 and {r["count"] for r in mixed} == {1, 2}
+    assert sum(r["count"] for r in mixed) == pytest.approx(1.5 * 1500, rel=0.05)
+    large = [r["count"] for r in mixed if r.source == "large"]
+    small = [r["count"] for r in mixed if r.source != "large"]
+    assert sum(large) / len(large) < sum(small) / len(small)
+
+
 @pytest.mark.parametrize("broadcast_rows", [500_000, 0])
 def test_exact_duplicates(spark, texts, broadcast_rows):
     ids = [(i * 37) % 1009 for i in range(len(texts))]

@@ -5,6 +5,9 @@ from pyspark.errors import PySparkException
 
 from wardline.plans import loads, quality
 from wardline.plans.release import shared_traits
+from wardline.plans.silver import rebuild_fact
+from wardline.sources.tables import Feeds
+from wardline.streaming.loaders import read_fact
 
 HEADER = "visit_id,patient_id,hospital_id,admission_date,discharge_date,diagnosis_code,cost"
 LINES = "src_file string, src_line int, visit_id string, patient_id string, hospital_id string, admission_date string, discharge_date string, diagnosis_code string, cost string, extra_fields string"
@@ -135,3 +138,15 @@ def test_quarantined_lines_get_their_own_table(spark, scratch):
     assert [tuple(r) for r in valid.collect()] == [tuple(r) for r in lines.where("visit_id = 'b'").collect()]
     stored = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert [(r.visit_id, r.reasons) for r in stored] == [("a", ["bad_cost", "discharge_before_admission"])]
+
+
+def test_late_dimension_rows_reach_the_stored_fact(spark, small_folder, scratch):
+    feeds = Feeds.read(spark, small_folder)
+    late = quality.late_dimension_backfill(spark, small_folder, f"{scratch}/fact")
+    assert late.count() > 0
+    fact, want = read_fact(spark, f"{scratch}/fact"), rebuild_fact(feeds)
+    assert fact.count() == want.count()
+    assert fact.exceptAll(want.select(*fact.columns)).count() == 0
+    # Before, the late attributes were missing.
+    before = quality.fact_as_landed(feeds, late).select(*fact.columns)
+    assert before.exceptAll(fact).count() == late.select("visit_id").distinct().count()

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import exact_dedup, language_id, mixing, piece_codec, quality, secret_scan, simhash, substring_dedup, token_counts, topk
+from wardline.llm import exact_dedup, language_id, mixing, piece_codec, quality, resampling, secret_scan, simhash, substring_dedup, token_counts, token_files, topk
 from wardline.llm.tables import fold
 from wardline.session import checkpoint_dir
 from wardline.sources.tables import read_table
@@ -121,3 +121,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, read_table(spark, folder, "labels"), ~held_out)
     scored = quality.score(docs, model, columns=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents of 20 words or more that is drawn to resemble the texts of ``benchmark``."""
+    drawn = resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids stand in the files of token ids that this run writes, and their checksums."""
+    files = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), files, end_id=2)
+    return token_files.read(spark, files, with_ids=False)

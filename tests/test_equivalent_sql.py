@@ -6,6 +6,8 @@ from tests.compare import assert_same
 from wardline.plans import (
     analytics,
     analytics_sql,
+    arrivals,
+    arrivals_sql,
     dimensions,
     dimensions_sql,
     gold,
@@ -18,6 +20,8 @@ from wardline.plans import (
     quality_sql,
     release,
     release_sql,
+    retention,
+    retention_sql,
     silver,
     waves,
     waves_sql,
@@ -61,6 +65,8 @@ MORE = (
     + _paired(outcomes, outcomes_sql)
     + _paired(loads, loads_sql)
     + _paired(release, release_sql)
+    + _paired(retention, retention_sql)
+    + _paired(arrivals, arrivals_sql)
     + [("incremental_kpi_refresh", waves.incremental_kpi_refresh, gold_sql.HOSPITAL_DISEASE_KPI_SQL)]
 )
 

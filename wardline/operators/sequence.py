@@ -4,7 +4,7 @@ A plain ``Window.partitionBy(entity)`` sends every row of an entity to one
 task. Readmissions are sequenced per patient, and all lines without a patient
 form a single sequence, so one key can hold a large share of the fact. This
 operator first counts rows per entity. Ordinary entities use the plain window.
-Entities with more rows than an average partition (there are at most as many
+Entities with more rows than an average partition and a fixed minimum (there are at most as many
 of them as partitions, so their key list is small enough to broadcast) are
 range-partitioned on (entity, order...) instead: Spark samples the sort keys
 and cuts the global order into chunks of similar size, so a hot entity is
@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from wardline.session import checkpoint_dir, materialize
 
 _CHUNK = "_seq_chunk"
+# One task sorts this many rows of an entity in a few seconds, so fewer are not worth splitting.
+HOT_ROWS = 1_000_000
 
 
 def _sort_cols(entity: str, order: Sequence[str]) -> list[Column]:
@@ -64,9 +66,9 @@ def sequence_scan(
 
     Input columns of these names are replaced, so a sequence can be taken over
     the result of another. NULL entities form one sequence of their own. The
-    input is materialized once; entities with more than ``hot_rows`` rows (default: the input's
-    rows divided by the partition count, so there are at most that many hot
-    entities) are sequenced by the range-chunked path, all others by a plain
+    input is materialized once, which costs less than computing it for the count and again for
+    the sequence. Entities with more than ``hot_rows`` rows (default: ``HOT_ROWS``, or the input's
+    rows divided by the partition count if that is more) are sequenced by the range-chunked path, all others by a plain
     window partitioned by entity.
     """
     spark = df.sparkSession
@@ -76,7 +78,7 @@ def sequence_scan(
     source = materialize(df)
     names = dict(lag_prefix=lag_prefix, lead_prefix=lead_prefix, sum_prefix=sum_prefix)
     total = source.count()
-    limit = hot_rows if hot_rows is not None else max(1, -(-total // n))
+    limit = hot_rows if hot_rows is not None else max(HOT_ROWS, -(-total // n))
     hot = source.groupBy(entity).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit).select(entity)
     hot_keys = hot.collect()  # at most total / limit rows, so at most n
     if not hot_keys:

@@ -9,6 +9,8 @@ is pinned to a single task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -511,44 +513,40 @@ def kpi_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     return both.agg(*sums, F.sum("total_cost").alias("total_cost"))
 
 
-# Clinical category of each organ-system word used in diagnosis descriptions.
-ORGAN_CATEGORIES = {
-    "adrenal": "Endocrinology",
-    "biliary": "Gastroenterology",
-    "bronchial": "Pulmonology",
-    "cardiac": "Cardiology",
-    "cerebral": "Neurology",
-    "colonic": "Gastroenterology",
-    "dermal": "Dermatology",
-    "gastric": "Gastroenterology",
-    "hepatic": "Gastroenterology",
-    "lymphatic": "Haematology",
-    "ocular": "Ophthalmology",
-    "otic": "Otolaryngology",
-    "pancreatic": "Gastroenterology",
-    "pulmonary": "Pulmonology",
-    "renal": "Nephrology",
-    "skeletal": "Orthopaedics",
-    "spinal": "Neurology",
-    "thyroid": "Endocrinology",
-    "urinary": "Nephrology",
-    "vascular": "Cardiology",
+# Words of diagnosis descriptions that tell the clinical category.
+CATEGORY_WORDS = {
+    "Cardiology": ["cardiac", "vascular"],
+    "Dermatology": ["dermal"],
+    "Endocrinology": ["thyroid", "adrenal"],
+    "Gastroenterology": ["gastric", "hepatic", "pancreatic", "biliary", "colonic"],
+    "Haematology": ["lymphatic"],
+    "Nephrology": ["renal"],
+    "Neurology": ["cerebral", "spinal"],
+    "Ophthalmology": ["ocular"],
+    "Orthopaedics": ["skeletal"],
+    "Otology": ["otic"],
+    "Pulmonology": ["pulmonary", "bronchial"],
+    "Urology": ["urinary"],
 }
 
 
-def diagnosis_category(desc: Column) -> Column:
-    """The category of the first organ word in a description; 'Other' when none, NULL for NULL."""
-    words = "|".join(sorted(ORGAN_CATEGORIES))
-    organ = F.regexp_extract(F.lower(desc), rf"\b({words})\b", 1)
-    mapping = F.create_map(*[F.lit(x) for kv in sorted(ORGAN_CATEGORIES.items()) for x in kv])
-    return F.when(desc.isNotNull(), F.coalesce(F.element_at(mapping, organ), F.lit("Other")))
+def diagnosis_category(desc: Column, words: dict[str, list[str]] = CATEGORY_WORDS) -> Column:
+    """The category of the first listed word in a description, in any case; 'Other' when there is none.
+
+    A word counts if no letter stands directly before or after it.
+    """
+    category = {word.lower(): name for name, own in words.items() for word in own}
+    listed = "|".join(re.escape(word) for word in sorted(category, key=len, reverse=True))
+    found = F.lower(F.regexp_extract(desc, rf"(?i)(?<!\p{{L}})({listed})(?!\p{{L}})", 1))
+    mapping = F.create_map(*[F.lit(x) for pair in category.items() for x in pair])
+    return F.coalesce(F.element_at(mapping, found), F.lit("Other"))
 
 
-def readmissions_by_diagnosis_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits, readmissions and rate per clinical diagnosis category, most readmissions first."""
+def readmissions_by_diagnosis_category(spark: SparkSession, folder: str, words: dict[str, list[str]] = CATEGORY_WORDS) -> DataFrame:
+    """Readmissions per clinical diagnosis category, most first."""
     f = flagged_fact(Feeds.read(spark, folder), columns=["diagnosis_desc"])
-    rates = _rate_table(f.withColumn("diagnosis_category", diagnosis_category(F.col("diagnosis_desc"))), "diagnosis_category")
-    return rates.orderBy(F.col("readmissions").desc(), F.col("diagnosis_category").asc_nulls_last())
+    by = f.groupBy(diagnosis_category(F.col("diagnosis_desc"), words).alias("diagnosis_category"))
+    return by.agg(F.sum("is_readmission_30d").cast("long").alias("readm")).orderBy(F.desc("readm"), "diagnosis_category")
 
 
 def hospital_quarter_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Equivalent SQL (DuckDB) for the analyses in ``wardline.plans.analytics``."""
 
-from wardline.plans.analytics import ORGAN_CATEGORIES
+from wardline.plans.analytics import CATEGORY_WORDS
 from wardline.plans.sql_common import rate_sql, with_silver
 
 _RATE = rate_sql("sum(is_readmission_30d)", "count(*)")
@@ -271,18 +271,10 @@ FROM flagged WHERE patient_id IS NOT NULL GROUP BY patient_id
 """
 )
 
-_ORGANS = ORGAN_CATEGORIES
-_ORGAN = "regexp_extract(lower(diagnosis_desc), '\\b(" + "|".join(sorted(_ORGANS)) + ")\\b', 1)"
-_CATEGORY = (
-    "CASE WHEN diagnosis_desc IS NULL THEN NULL "
-    + " ".join(f"WHEN {_ORGAN} = '{k}' THEN '{v}'" for k, v in sorted(_ORGANS.items()))
-    + " ELSE 'Other' END"
-)
+_CATEGORY_OF = {word: name for name, words in CATEGORY_WORDS.items() for word in words}
+_WORD = r"regexp_extract(lower(diagnosis_desc), '(^|[^\p{L}])(" + "|".join(_CATEGORY_OF) + r")($|[^\p{L}])', 2)"
+_CATEGORY = f"CASE {_WORD} " + " ".join(f"WHEN '{word}' THEN '{name}'" for word, name in _CATEGORY_OF.items()) + " ELSE 'Other' END"
 
 READMISSIONS_BY_DIAGNOSIS_CATEGORY_SQL = with_silver(
-    f"""
-SELECT {_CATEGORY} AS diagnosis_category, count(*)::BIGINT AS visits, sum(is_readmission_30d)::BIGINT AS readmissions,
-       {_RATE} AS readmission_rate
-FROM flagged GROUP BY 1
-"""
+    f"SELECT {_CATEGORY} AS diagnosis_category, sum(is_readmission_30d)::BIGINT AS readm FROM flagged GROUP BY 1"
 )

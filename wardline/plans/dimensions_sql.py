@@ -44,6 +44,13 @@ FROM starts WINDOW w AS (PARTITION BY patient_id ORDER BY landing_day, src_file,
 """
 )
 
+PATIENT_VERSION_AT_ADMISSION_SQL = f"""
+WITH history AS ({PATIENT_CHANGE_HISTORY_SQL}), visit AS ({with_silver("SELECT visit_id, patient_id, admission_date FROM fact WHERE visit_id IS NOT NULL")})
+SELECT v.visit_id, v.patient_id, v.admission_date, h.version_no, h.first_name, h.last_name, h.gender, h.dob, h.city
+FROM (SELECT v.*, (SELECT max(version_no) FROM history h WHERE h.patient_id = v.patient_id AND h.valid_from <= v.admission_date) AS last FROM visit v) v
+LEFT JOIN history h ON h.patient_id = v.patient_id AND h.version_no = v.last
+"""
+
 NAME_DIGEST_COLLISIONS_SQL = with_silver(
     """
 SELECT patient_first_last_name_masked, count(DISTINCT patient_id)::BIGINT AS patient_count, min(patient_id) AS sample_patient_id

@@ -86,6 +86,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copies a small folder, such as a checkpoint, to a path that doesn't exist yet."""
+    (fs, old), (other, new) = _fs(spark, source), _fs(spark, target)
+    if fs.exists(old):
+        other.mkdirs(new.getParent())
+        spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            fs, old, other, new, False, spark.sparkContext._jsc.hadoopConfiguration()
+        )
+
+
 class AppendTable:
     """Append-only table written one micro-batch directory at a time."""
 

@@ -4,9 +4,9 @@ The model merges the best-scored adjacent pair again and again. The same
 pieces are found without replaying all merges: a sequence of pieces is the
 model's encoding exactly if every two neighbours are compatible, that is, if
 merging the two pieces' text again gives these two pieces. So a text is walked
-from the left, always trying the longest piece first (one Aho-Corasick pass
-finds all pieces at all places), and steps back where no piece is compatible
-with the one before. A bitfield marks the places from which the rest failed,
+from the left, always trying the longest piece first (Aho-Corasick matching finds
+it), then shorter ones, and steps back where no piece is compatible with the one
+before. A bitfield marks the places from which the rest failed,
 so none is tried twice.
 """
 
@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb
 
-from wardline.llm.tables import slices
+from wardline.llm.tables import Recent, slices
 
 SPACE = "▁"
 # Encoded words and compared pairs remembered per Python worker, up to these numbers.
-KNOWN_WORDS = 250_000
-KNOWN_PAIRS = 250_000
+KNOWN_WORDS = 300_000
+KNOWN_PAIRS = 200_000
 LONGEST_WORD = 64
 
 _WORD = re.compile(" *[^ ]*")
@@ -57,7 +57,6 @@ class PieceCodec:
         self.scores: dict[str, float] = {}
         self.byte_ids = [0] * 256
         self.surfaces: list[bytes] = []
-        # Places of the pieces are found in reverse, so that matches come by where they start.
         self.pieces = ahocorasick.Automaton()
         for i, p in enumerate(proto.pieces):
             surface = p.piece.replace(SPACE, " ").encode()
@@ -67,7 +66,7 @@ class PieceCodec:
             elif p.type == kinds.NORMAL:
                 self.ids[p.piece] = i
                 self.scores[p.piece] = p.score
-                self.pieces.add_word(p.piece[::-1], p.piece)
+                self.pieces.add_word(p.piece, p.piece)
                 if SPACE in p.piece.lstrip(SPACE):
                     raise ValueError("pieces that go on after a space are not supported")
             elif p.type == kinds.CONTROL:
@@ -79,64 +78,95 @@ class PieceCodec:
             self.surfaces.append(surface)
         self.pieces.make_automaton()
         self.characters = frozenset(p for p in self.ids if len(p) == 1)
-        self.known: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text by merging the best pair, the leftmost of equals, until none is left."""
-        parts = list(text)
+        # The longest piece that a piece starts with, other than itself.
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None) for p in self.ids}
+        self.known = Recent(self._encode_known, KNOWN_WORDS)
+        self.pairs = Recent(self._compatible, KNOWN_PAIRS)
+        self.merges = Recent(self._merges, len(self.ids))
+        self.reach = max(map(len, self.ids))
+
+    def _merges(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
+        """How a piece comes about by merging its best pair, the leftmost of equals, again and again.
+
+        The score of each merge, and the first and last part before it and at
+        the end. None if merging doesn't lead to this piece.
+        """
+        parts, scores, first, last = list(piece), [], [piece[0]], [piece[-1]]
         while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
+            pairs = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            best = max(pairs)
             if best == -np.inf:
-                break
-            at = scores.index(best)
+                return None
+            at = pairs.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def compatible(self, before: str, piece: str) -> bool:
-        """Whether merging the text of the two pieces again gives these two. ``before`` may be empty."""
-        found = self.pairs.get((before, piece))
-        if found is None:
-            if len(self.pairs) > KNOWN_PAIRS:
-                self.pairs.clear()
-            found = self.merged(before + piece) == ([before, piece] if before else [piece])
-            self.pairs[before, piece] = found
-        return found
+            scores.append(best)
+            first.append(parts[0])
+            last.append(parts[-1])
+        return [*scores, -np.inf], first, last
+
+    def _compatible(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the text of two pieces again gives these two. The first may be empty.
+
+        Both sides merge as they do alone until a pair across their border is due.
+        """
+        left, right = (self.merges[p] if p else ([-np.inf], [""], [""]) for p in pair)
+        if left is None or right is None:
+            return False
+        (scores, _, last), (others, first, _) = left, right
+        i = j = 0
+        while True:
+            across = self.scores.get(last[i] + first[j], -np.inf) if last[i] else -np.inf
+            if across > scores[i] and across >= others[j]:
+                return False
+            if scores[i] >= others[j]:
+                if scores[i] == -np.inf:
+                    return True
+                i += 1
+            else:
+                j += 1
+
+    def _longest(self, text: str, at: int) -> str:
+        """The longest piece at a place."""
+        piece = text[at : at + self.pieces.longest_prefix(text[at : at + self.reach])]
+        while piece not in self.ids:
+            piece = piece[:-1]
+        return piece
 
     def split(self, text: str) -> list[str]:
         """The model's pieces of a text in which every character is a piece."""
-        size = len(text)
-        starting: list[list[str]] = [[] for _ in range(size)]
-        for end, piece in self.pieces.iter(text[::-1]):
-            starting[~end].append(piece)
-        # The pieces of each place now come longest first. ``left`` has, for each piece taken,
-        # how many of its place's pieces were tried, to go on from there after a step back.
-        failed = bytearray(size + 1)
-        pairs, taken, before, at = self.pairs, [], "", 0
-        left: list[int] = []
-        tried = 0
-        while at < size:
-            choices = starting[at]
-            while tried < len(choices):
-                piece = choices[tried]
-                tried += 1
-                end = at + len(piece)
-                if not failed[end]:
-                    fits = pairs.get((before, piece))
-                    if fits or fits is None and self.compatible(before, piece):
-                        taken.append(piece)
-                        left.append(tried)
-                        before, at, tried = piece, end, 0
-                        break
+        pairs = self.pairs
+        # Most words are their longest pieces, one after the other.
+        taken = [piece for _, piece in self.pieces.iter_long(text)]
+        fitting = 0
+        for pair in zip(["", *taken], taken):
+            if not pairs[pair]:
+                break
+            fitting += 1
+        else:
+            return taken
+        # Step back from the first pair that doesn't fit. Every place is tried with its
+        # longest piece first, then with ever shorter ones.
+        piece = taken[fitting]
+        del taken[fitting:]
+        at = sum(map(len, taken))
+        failed = bytearray(len(text) + 1)
+        while True:
+            before = taken[-1] if taken else ""
+            while piece and (failed[at + len(piece)] or not pairs[before, piece]):
+                piece = self.shorter[piece]
+            if piece:
+                taken.append(piece)
+                at += len(piece)
+                if at == len(text):
+                    return taken
+                piece = self._longest(text, at)
             else:
                 if not taken:
                     raise ValueError(f"no encoding of {text!r}")
                 failed[at] = 1
-                at -= len(taken.pop())
-                tried = left.pop()
-                before = taken[-1] if taken else ""
-        return taken
+                piece = taken.pop()
+                at -= len(piece)
+                piece = self.shorter[piece]
 
     def _encode_word(self, word: str) -> bytes:
         """Ids, as packed 32-bit numbers, of one word with its leading spaces."""
@@ -153,18 +183,18 @@ class PieceCodec:
                 start = at + 1
         return array("i", ids).tobytes()
 
+    def _encode_known(self, word: str) -> bytes:
+        return self._encode_word(SPACE + word.replace(" ", SPACE))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text, without begin or end ids."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        words = [_words(text) for text in texts]
-        fresh = set().union(*words).difference(self.known)
-        for word in fresh:
-            self.known[word] = self._encode_word(SPACE + word.replace(" ", SPACE))
-        found = [b"".join(map(self.known.__getitem__, own)) for own in words]
-        for word in fresh:
-            if len(word) > LONGEST_WORD:
-                del self.known[word]
+        found = []
+        for text in texts:
+            words = _words(text)
+            if len(text) > LONGEST_WORD * (len(words) + 1):  # long words are not worth remembering
+                found.append(b"".join([self.known[w] if len(w) <= LONGEST_WORD else self._encode_known(w) for w in words]))
+            else:
+                found.append(b"".join(map(self.known.__getitem__, words)))
         return found
 
     def decode(self, ids: list[int]) -> str:

@@ -29,13 +29,13 @@ MAGIC = b"WIDS1\0"
 _HEADER = struct.Struct("<6sHQIIQQQ")
 # Contexts of one block are kept in this many places; later ones replace earlier ones.
 _PLACES = 512
-_LEVELS = 16
+# Odds, in parts of 256, of an id after its first occurrence, and below which it is replaced.
+_FRESH, _WEAK = 30, 40
 _ONE = 1 << 16
 # This many blocks are coded side by side.
 _LANES = 4096
 _U = np.uint64
 _TOP, _LEAST = _U(1 << 48), _U(1 << 40)
-_PRIOR = np.array([_ONE * (2 * c + 1) // (2 * c + 6) for c in range(_LEVELS)])
 
 
 class BrokenBlock(ValueError):
@@ -56,26 +56,22 @@ class _Predictor:
     """The order-2 and order-1 predictions of many blocks, which advance together.
 
     All arrays have a line for each of the two orders. A place holds the id that
-    last followed its context, and in the lowest four bits how sure that is.
+    last followed its context, and in the lowest eight bits how likely it is to
+    come again, in parts of 256.
     """
 
     def __init__(self, blocks: int):
-        lanes = np.arange(2 * blocks).reshape(2, blocks)
-        self.base, self.level = lanes * _PLACES, lanes * _LEVELS
+        self.base = np.arange(2 * blocks).reshape(2, blocks) * _PLACES
         self.places = np.zeros(2 * blocks * _PLACES, np.int32)
-        self.right = np.tile(_PRIOR, 2 * blocks)
         self.trust = np.full((2, blocks), _ONE // 2)
         self.last = np.zeros(blocks, np.int64)
-        self.context = np.zeros((2, blocks), np.int64)
+        self.at = self.base
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """Two ids for each block and their parts of 65,536."""
-        self.at = self.base + self.context
         self.found = self.places.take(self.at).astype(np.int64)
-        self.ids, self.sure = self.found >> 4, self.found & 15
-        self.seen = self.level + self.sure
-        self.odds = self.right.take(self.seen)
-        parts = (self.trust * self.odds) >> 16
+        self.ids, self.odds = self.found >> 8, self.found & 255
+        parts = (self.trust * self.odds) >> 8
         same = _mask(self.ids[0] == self.ids[1])
         parts[0] += parts[1] & same
         parts[1] &= ~same
@@ -84,19 +80,19 @@ class _Predictor:
     def learn(self, ids: np.ndarray) -> None:
         """Takes in the ids that came."""
         hit = _mask(self.ids == ids)
-        # Odds move towards 65,535 after a hit and towards 0 after a miss.
-        goal = hit & (_ONE - 1)
-        self.right[self.seen] = self.odds + ((goal - self.odds) >> 5)
-        missed = _select(_mask(self.sure <= 1), (ids << 4) + 1, self.found - ((self.sure + 1) >> 1))
-        self.places[self.at] = _select(hit, np.minimum(self.found + 1, self.found | 15), missed)
+        goal = hit & 255
+        # Odds rise after a hit and halve after a miss; an id that has become unlikely is replaced.
+        missed = _select(_mask(self.odds < _WEAK), (ids << 8) + _FRESH, self.found - (self.odds >> 1))
+        self.places[self.at] = _select(hit, self.found + ((255 - self.odds) >> 2), missed)
         # The order that gave more to what happened is trusted more.
-        given = self.odds ^ goal ^ (_ONE - 1)
+        given = self.odds ^ goal ^ 255
         trust = self.trust[0]
         trust += ((_mask(given[0] > given[1]) & _ONE) - trust) >> 6
         np.subtract(_ONE, trust, out=self.trust[1])
-        mixed = ids * 40503
-        self.context[0] = (mixed + self.last * 30011) >> 5 & (_PLACES - 1)
-        self.context[1] = mixed >> 5 & (_PLACES - 1)
+        context = np.empty_like(self.base)
+        np.multiply(ids, 40503, out=context[1])
+        np.add(context[1], self.last * 30011, out=context[0])
+        self.at = self.base + ((context >> 5) & (_PLACES - 1))
         self.last = ids
 
 
@@ -116,9 +112,16 @@ class _Shares:
         return np.repeat(np.arange(len(self.part)), self.part)
 
 
+def _due(low: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """Whether a range's first 16 bits are settled, or it is too small to go on."""
+    return ((low ^ (low + span)) < _TOP) | (span < _LEAST)
+
+
 def _normalised(low: np.ndarray, span: np.ndarray, shifted) -> None:
     """Shifts out 16 bits of every block whose range is settled or too small, until none is."""
-    at = np.flatnonzero(((low ^ (low + span)) < _TOP) | (span < _LEAST))
+    # Only a range below the top 16 bits can be settled.
+    at = np.flatnonzero(span < _TOP)
+    at = at[_due(low[at], span[at])]
     while len(at):
         lows, spans = low[at], span[at]
         settled = (lows ^ (lows + spans)) < _TOP
@@ -126,7 +129,7 @@ def _normalised(low: np.ndarray, span: np.ndarray, shifted) -> None:
         shifted(at, lows >> _U(48))
         lows, spans = lows << _U(16), spans << _U(16)
         low[at], span[at] = lows, spans
-        at = at[((lows ^ (lows + spans)) < _TOP) | (spans < _LEAST)]
+        at = at[_due(lows, spans)]
 
 
 def encode(ids: np.ndarray, block: int = 1024) -> bytes:
@@ -245,7 +248,8 @@ def _decode_blocks(words: np.ndarray, place: np.ndarray, length: int, shares: _S
         value = np.minimum((code - low) // unit, _U((1 << (16 + bits)) - 1)).view(np.int64)
         high = value >> bits
         first, second = _mask(high < parts[0]), _mask(high < known)
-        ids = shares.id_at.take((value - (known << bits)) // rest, mode="clip")
+        within = (value - (known << bits)).view(_U) // rest.view(_U)  # no matter for guessed ids
+        ids = shares.id_at.take(within.view(np.int64), mode="clip")
         start = _select(second, parts[0] << bits, (known << bits) + rest * shares.start.take(ids)) & ~first
         size = _select(second, parts[1] << bits, rest * shares.part.take(ids))
         size = _select(first, parts[0] << bits, size)

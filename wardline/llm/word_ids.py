@@ -19,7 +19,7 @@ import tokenizers
 from wardline.llm.tables import Recent
 
 KNOWN_WORDS = 300_000
-KNOWN_RUNS = 200_000
+KNOWN_RUNS = 400_000
 _LONGEST = 64
 # How the supported tokenizers cut a text; other ones encode whole texts.
 _CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -59,6 +59,11 @@ class WordIds:
         return self._pack([t.id for t in self.merge(run)])
 
     def _word(self, word: bytes) -> bytes:
+        # Most words are ASCII letters, with a comma or stop at most.
+        if word.isalpha():
+            return self.runs[word.lower().decode()]
+        if word[-1] in b".," and word[:-1].isalpha():
+            return self.runs[word[:-1].lower().decode()] + self.runs[chr(word[-1])]
         text = word.decode()
         if len(word) <= _LONGEST and _PLAIN.fullmatch(text):
             text = text.lower()

@@ -63,6 +63,20 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert again.columns == docs.columns
 
 
+def test_mix_reaches_targets_of_small_sources(spark):
+    # Fifty documents a source, one of them with a tenth of its words.
+    rows = [(i, "w " * (500 if i % 50 == 0 else 1 + i * 31 % 200), f"s{i // 50}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    size = mixing.count_words("text")
+    sizes = mixing.cycled_weights(mixing.source_sizes(docs, "source", size), (3, 1, 2))
+    mixed = mixing.mix(docs, mixing.target_sizes(sizes, share=1.5, max_repeat=2), size).collect()
+    for name in {r.source for r in mixed}:
+        own = [r for r in mixed if r.source == name]
+        assert sum(r.copies * r.size for r in own) == pytest.approx(own[0].target, rel=0.05)
+        rate = own[0].target / own[0].source_size
+        assert {r.copies for r in own} <= {int(rate), int(rate) + 1}
+
+
 def test_corpus_mix_keeps_every_document(spark):
     # One source has a third of all words, a hundred small ones share the rest.
     rows = [(i, "w " * 10, "large" if i < 500 else f"s{i % 100}") for i in range(1500)]

@@ -3,8 +3,12 @@
 Every source has a target number of tokens. Its repetition rate is the target
 divided by the tokens it has. Each document is taken floor(rate) times, and
 once more if a number drawn from a hash of its key and a seed falls below the
-rate's fraction. So a source's taken tokens come near its target, no document
-is taken more than ceil(rate) times, and a rerun takes the same ones.
+rate's fraction. No document is taken more than ceil(rate) times, and a rerun
+takes the same ones.
+
+A single draw can miss the target of a source that has few documents or a very
+long one. So the draws of several seeds are added up for every source, and each
+source uses the seed whose taken tokens come nearest to its target.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from wardline.session import materialize
 
 # Source tables of up to this many rows are broadcast to the documents.
 BROADCAST_SOURCES = 20_000
+# Seeds that each source can choose from.
+SEEDS = 48
 
 
 def count_words(text: str) -> Column:
@@ -65,28 +71,36 @@ def target_sizes(sizes: DataFrame, share: float, max_repeat: float) -> DataFrame
 
 
 def mix(
-    docs: DataFrame, targets: DataFrame, size: Column, source: str = "source", key: str = "doc_id", seed: int = 17
+    docs: DataFrame, targets: DataFrame, size: Column, source: str = "source", key: str = "doc_id", seed: int = 17, seeds: int = SEEDS
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often the mix takes the row.
 
     Input columns of these names are replaced. A null source is a source like
     any other; rows of a source without tokens are taken 0 times. Rows that
     repeat a key share its draw; keys that are null draw by all other columns.
+    Each source draws with one of ``seeds`` seeds from ``seed`` on.
     """
     own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     rest = [c for c, kind in docs.dtypes if c != key and not kind.startswith(("map", "variant"))]
-    draws = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed), *rest)).otherwise(F.xxhash64(F.lit(seed), key))
-    draw = F.shiftrightunsigned(draws, 11) * F.lit(2.0**-53)
-    given = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    given = broadcast_if_small(materialize(given), BROADCAST_SOURCES)
-    sized = docs.select(*own, size.alias("size"), draw.alias("_draw"))
+    identity = F.when(F.col(key).isNull(), F.xxhash64(*rest)).otherwise(F.xxhash64(key))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    copies = F.floor("_rate") + (F.col("_draw") < F.col("_rate") - F.floor("_rate")).cast("long")
-    return (
-        sized.join(given, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("_rate", rate)
-        .select(*own, "size", "source_size", "target", copies.alias("copies"))
-    )
+    given = targets.select(F.col("source").alias("_source"), "source_size", "target", rate.alias("_rate"))
+    given = broadcast_if_small(materialize(given), BROADCAST_SOURCES)
+    same_source = F.col(source).eqNullSafe(F.col("_source"))
+
+    def once_more(seed: Column) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64(seed, F.col("_identity")), 11) * F.lit(2.0**-53)
+        return draw < F.col("_rate") - F.floor("_rate")
+
+    sized = docs.select(*own, size.alias("size"), identity.alias("_identity"))
+    extra = [F.sum(F.when(once_more(F.lit(seed + n)), F.col("size")).otherwise(0)).alias(f"_extra{n}") for n in range(seeds)]
+    drawn = sized.select(source, "size", "_identity").join(given, same_source).groupBy("_source", "source_size", "target", "_rate").agg(*extra)
+    wanted = F.col("target") - F.floor("_rate") * F.col("source_size")
+    misses = F.array(*[F.struct(F.abs(F.col(f"_extra{n}") - wanted).alias("miss"), F.lit(seed + n).alias("seed")) for n in range(seeds)])
+    chosen = drawn.select("_source", "source_size", "target", "_rate", F.array_min(misses)["seed"].alias("_seed"))
+    chosen = broadcast_if_small(materialize(chosen), BROADCAST_SOURCES)
+    copies = F.floor("_rate") + once_more(F.col("_seed")).cast("long")
+    return sized.join(chosen, same_source).select(*own, "size", "source_size", "target", copies.alias("copies"))
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:

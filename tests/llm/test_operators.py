@@ -5,6 +5,7 @@ All texts, ids and credentials here are made up for the tests.
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -133,7 +134,7 @@ def test_weak_secrets_need_a_complement():
     assert kinds(f"user=bob and {token}") == [[], ["identifier", "token"]]
     assert kinds(f"https://db.example.com/x {token}") == [[], ["endpoint", "token"]]
     assert kinds(f"user=bob\n\n{token}") == [[], []]
-    assert kinds("user=bob " + "x " * 150 + token) == [[], []]
+    assert kinds("user=bob " + "x " * 5000 + token) == [[], ["identifier", "token"]]
     assert kinds("Password: hunter22, user=bob") == [["assign"], ["identifier"]]
     assert kinds("token=abc AKIA" + "A1" * 8 + " " + "0f" * 12) == [["access", "hex"], []]
     assert secret_scan.scan("é secret = 'abcdef'")[0] == [("assign", 2, 18)]
@@ -162,9 +163,32 @@ def test_secrets_of_long_configuration_blocks():
     assert kinds(f"DB_KEY={secret}\n# notes\n{env}DB_USER=admin") == ["token", "identifier"]
     yaml = "".join(f"  option{i}: value\n" for i in range(40))
     assert kinds(f"db:\n  user: admin\n{yaml}  key: {secret}\n") == ["identifier", "token"]
-    # Blank lines end a block, and prose between settings parts them.
+    # Blank lines end a block; prose between settings doesn't.
     assert kinds(f"DB_USER=admin\n{env}\nDB_KEY={secret}\n") == []
-    assert kinds(f"DB_USER=admin\nA=1\n{'and so on ' * 30}\nDB_KEY={secret}\nB=2") == []
+    assert kinds(f"DB_USER=admin\nA=1\n{'and so on ' * 30}\nDB_KEY={secret}\nB=2") == ["identifier", "token"]
+
+
+def test_linked_parts_match_all_pairs():
+    draw = random.Random(9)
+    # Invented credentials between words and blank lines.
+    pieces = ["user=bob", "Zk3" + "aB9x" * 6, "https://db.example.com/x", "password=hunter22", "word", "\n\n", "AKIA" + "Q7" * 8]
+    for _ in range(300):
+        text = " ".join(draw.choice(pieces) for _ in range(draw.randrange(12)))
+        strong = secret_scan.strong_spans(text)
+        weak = [w for w in secret_scan.weak_spans(text) if all(w[2] <= s or e <= w[1] for _, s, e in strong)]
+        want = []
+        for kind, start, end in weak:
+            role = secret_scan.ROLES[kind]
+            others = {secret_scan.ROLES[k] for k, s, e in strong + weak if (e <= start or end <= s) and "\n" not in text[min(e, end) : max(s, start)]}
+            if (others & {"identifier", "endpoint"}) if role == "secret" else "secret" in others:
+                want.append((kind, start, end))
+        assert sorted(secret_scan.scan(text)[1]) == sorted(want), text
+
+
+def test_endpoints_take_linear_time():
+    start = time.perf_counter()
+    assert secret_scan.scan("a+" * 500_000) == ([], [])
+    assert time.perf_counter() - start < 5
 
 
 def test_find_secrets_keeps_every_row(spark, texts):

@@ -4,18 +4,17 @@ Strong candidates stand alone: assignments to names like ``password``, access
 keys with a known prefix, and long hexadecimal runs. Other parts of a
 credential are weak: a user or client identifier, a random-looking token
 without a name, and an endpoint all occur in harmless text. They are reported
-only where complementary parts lie close together: parts are joined by the
-distance between their intervals, within a scope (a paragraph), and a weak
-part counts if the parts linked to it, itself included, name an identifier and
-a secret, or a secret and an endpoint. The settings of a configuration block
-belong together however long it is, so distance doesn't separate its parts.
+only where complementary parts occur in one scope. A scope is a paragraph or a
+configuration block: text without a blank line. However far apart they stand in
+it, parts are joined, and a weak part counts if the parts linked to it, itself
+included, name an identifier and a secret, or a secret and an endpoint.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,9 +28,6 @@ WEAK = ("identifier", "token", "endpoint")
 _ORDER = {kind: place for place, kind in enumerate(STRONG + WEAK)}
 # What each kind contributes to a credential.
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret", "identifier": "identifier", "token": "secret", "endpoint": "endpoint"}
-# Parts further apart than this many characters aren't linked, unless they are
-# in one configuration block. Its settings are no further apart than this.
-REACH = 200
 
 _ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -43,9 +39,7 @@ _IDENTIFIER = re.compile(
     r"""(?<![^\W_])(?:user(?:_?name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([\w.@-]{3,})""", re.IGNORECASE | re.ASCII
 )
 _TOKEN = re.compile(r"(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{20,}={0,2}", re.ASCII)
-_ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]*://[^\s\"'<>]+", re.ASCII)
-# A line that sets a name, such as "export A=b", "a.b: c", "- a: b" or '"a": "b",'.
-_SETTING = re.compile(r"""^[ \t]*(?:[\w-]+[ \t]+)?["']?[\w.-]+["']?[ \t]*[:=].*""", re.ASCII | re.MULTILINE)
+_ENDPOINT = re.compile(r"(?<![\w+])[a-z][a-z0-9+]*://[^\s\"'<>]+", re.ASCII)
 
 Span = tuple[str, int, int]
 
@@ -71,51 +65,27 @@ def weak_spans(text: str) -> list[Span]:
     return found
 
 
-def setting_blocks(text: str, scopes: list[int], reach: int = REACH) -> list[tuple[int, int]]:
-    """Start and end of each configuration block: two or more settings in one scope, each within reach of the next."""
-    blocks: list[list[int]] = []
-    for m in _SETTING.finditer(text):
-        if blocks and m.start() - blocks[-1][1] <= reach and bisect_left(scopes, m.end()) == bisect_left(scopes, blocks[-1][1]):
-            blocks[-1][1:] = m.end(), blocks[-1][2] + 1
-        else:
-            blocks.append([m.start(), m.end(), 1])
-    return [(start, end) for start, end, settings in blocks if settings > 1]
-
-
-def linked(
-    strong: list[Span], weak: list[Span], scopes: list[int], blocks: Sequence[tuple[int, int]] = (), reach: int = REACH
-) -> list[Span]:
+def linked(strong: list[Span], weak: list[Span], scopes: list[int]) -> list[Span]:
     """The weak spans that complementary parts support.
 
-    ``scopes`` has the ends of the scopes in order, ``blocks`` the
-    configuration blocks, in which parts are linked at any distance. All parts are sorted once;
+    ``scopes`` has the ends of the scopes in order. All parts are sorted once;
     for each role, a binary search finds the nearest part before and after a
-    weak span, so the work doesn't grow with the pairs. Parts that overlap are
-    one part, which doesn't complement itself.
+    weak span, so the work doesn't grow with the pairs. If the nearest part is in
+    another scope, so are all further ones. Parts that overlap are one part,
+    which doesn't complement itself.
     """
     parts = {role: sorted((s, e) for k, s, e in strong + weak if ROLES[k] == role) for role in ("identifier", "secret", "endpoint")}
     # Ends aren't sorted where parts overlap: the furthest end so far stands for all before it.
     ends = {role: _running_ends(own) for role, own in parts.items()}
 
-    block_ends = [end for _, end in blocks]
-
-    def close(first: int, second: int) -> bool:
-        """Whether a part that ends at ``first`` is linked to one that starts at ``second``."""
-        if second - first <= reach:
-            return True
-        block = bisect_left(block_ends, first)
-        return block < len(blocks) and blocks[block][0] < first and second < block_ends[block]
-
     def near(role: str, start: int, end: int) -> bool:
         scope = bisect_left(scopes, end)
         after = bisect_left(parts[role], (end, 0))
-        if after < len(parts[role]):
-            s, e = parts[role][after]
-            if close(end, s) and bisect_left(scopes, e) == scope:
-                return True
+        if after < len(parts[role]) and bisect_left(scopes, parts[role][after][1]) == scope:
+            return True
         # The last part that ends before this one starts; parts in between overlap it.
         before = bisect_left(ends[role], start + 1)
-        return before > 0 and close(ends[role][before - 1], start) and bisect_left(scopes, ends[role][before - 1]) == scope
+        return before > 0 and bisect_left(scopes, ends[role][before - 1]) == scope
 
     needed = {"identifier": ("secret",), "secret": ("identifier", "endpoint"), "endpoint": ("secret",)}
     return [(k, s, e) for k, s, e in weak if any(near(role, s, e) for role in needed[ROLES[k]])]
@@ -140,7 +110,7 @@ def scan(text: str) -> tuple[list[Span], list[Span]]:
     weak = _outside(weak_spans(text), strong)
     if weak:
         scopes = [m.start() for m in re.finditer(r"\n\s*\n", text)] + [len(text)]
-        weak = sorted(linked(strong, weak, scopes, setting_blocks(text, scopes)), key=lambda x: (x[1], _ORDER[x[0]]))
+        weak = sorted(linked(strong, weak, scopes), key=lambda x: (x[1], _ORDER[x[0]]))
     return strong, weak
 
 

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["visit_feed", "patient_feed", "hospital_feed", "diagnosis_feed", "landed_files"]
+TABLES = ["visit_feed", "patient_feed", "hospital_feed", "diagnosis_feed", "landed_files", "delivery_manifest"]
 
 
 def data_dir(scale: str) -> str:

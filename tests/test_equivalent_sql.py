@@ -14,6 +14,8 @@ from wardline.plans import (
     gold_sql,
     loads,
     loads_sql,
+    monitoring,
+    monitoring_sql,
     outcomes,
     outcomes_sql,
     quality,
@@ -62,6 +64,7 @@ MORE = (
     + _paired(quality, quality_sql)
     + _paired(dimensions, dimensions_sql)
     + _paired(waves, waves_sql)
+    + _paired(monitoring, monitoring_sql)
     + _paired(outcomes, outcomes_sql)
     + _paired(loads, loads_sql)
     + _paired(release, release_sql)

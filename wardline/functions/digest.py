@@ -2,11 +2,14 @@
 
 It is an unsalted SHA-256 of the names joined by a pipe, so it can be guessed
 from the names and it collides for namesakes; it is a join key, not
-anonymisation.
+anonymisation. A keyed digest can't be guessed without its key.
 """
 
 from __future__ import annotations
 
+import hmac
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +34,18 @@ def pseudonymize(df, cols: list[str], output: str, drop_inputs: bool = False, se
     """
     out = df.withColumn(output, F.sha2(F.concat_ws(sep, *[F.col(c) for c in cols]), 256))
     return out.drop(*cols) if drop_inputs else out
+
+
+def keyed_digest(value: str | Column, key: str) -> Column:
+    """Lower-case hex HMAC-SHA-256 of a text column; NULL stays NULL.
+
+    The key travels inside the function, not as a value of the query. So it
+    shows up in no plan, event log or stored table.
+    """
+    secret = key.encode()
+
+    @F.pandas_udf("string")
+    def keyed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: hmac.digest(secret, text.encode(), "sha256").hex(), na_action="ignore").astype(object)
+
+    return keyed(value)

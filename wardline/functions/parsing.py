@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes accepted by the parsers.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+# Shapes accepted by the parsers. They end with \z, as $ would let a line break follow.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # Landed file names carry their landing day: <feed>_<yyyymmdd>_<suffix>.csv
 LANDING_DAY_PATTERN = r"_([0-9]{8})_[^/]*$"
 

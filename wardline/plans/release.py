@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.digest import keyed_digest
 from wardline.plans.analytics import age_band, flagged_fact, gender_code
+from wardline.plans.silver import rebuild_fact
 from wardline.session import materialize, store
 from wardline.sources.tables import Feeds
 
 TRAITS = ["hospital_id", "admission_quarter", "age_band", "gender_code"]
 FEWEST_PATIENTS = 5
+# Keys for trial runs. Everyone can read them here, so a real release must bring its own.
+TRIAL_KEY, EARLIER_TRIAL_KEY = "trial-key-2", "trial-key-1"
 
 
 def shared_traits(rows: DataFrame, k: int, traits: list[str] = TRAITS, patient: str = "patient_id") -> tuple[DataFrame, DataFrame]:
@@ -44,3 +48,20 @@ def anonymised_visit_extract(spark: SparkSession, folder: str, k: int = FEWEST_P
     rest = materialize(rest.withColumn("hospital_id", F.lit(None).cast("string")))
     blurred, _ = shared_traits(rest, k)
     return store(whole.unionByName(blurred).drop("patient_id"), "visit-extract", target)
+
+
+def pseudonymised_visit_release(
+    spark: SparkSession, folder: str, current_key: str = TRIAL_KEY, previous_key: str | None = EARLIER_TRIAL_KEY, target: str | None = None
+) -> DataFrame:
+    """All visits under patient pseudonyms that can't be guessed without the key.
+
+    A patient has the same pseudonym in every release under one key. When the
+    key changes, the pseudonym under the previous one lets holders of an
+    earlier release carry their links over. The release is written to
+    ``target`` (default: a new folder in the checkpoint folder).
+    """
+    released = ["hospital_id", "diagnosis_desc", "admission_date", "discharge_date", "cost"]
+    visits = rebuild_fact(Feeds.read(spark, folder), ["patient_id", *released])
+    previous = keyed_digest("patient_id", previous_key) if previous_key is not None else F.lit(None).cast("string")
+    named = visits.select(keyed_digest("patient_id", current_key).alias("pseudonym"), previous.alias("previous_pseudonym"), *released)
+    return store(named, "visit-release", target)

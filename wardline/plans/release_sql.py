@@ -25,3 +25,18 @@ SELECT r.* EXCLUDE (patient_id, n) FROM rest r JOIN rest_sizes s
 WHERE m >= 5
 """
 )
+
+
+def _hmac(value: str, key: str) -> str:
+    """HMAC-SHA-256 of a text in hex, for keys of up to 64 bytes."""
+    inner, outer = (bytes(b ^ pad for b in key.encode().ljust(64, b"\0")).hex() for pad in (0x36, 0x5C))
+    return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || encode({value}))))"
+
+
+PSEUDONYMISED_VISIT_RELEASE_SQL = with_silver(
+    f"""
+SELECT {_hmac("patient_id", "trial-key-2")} AS pseudonym, {_hmac("patient_id", "trial-key-1")} AS previous_pseudonym,
+       hospital_id, diagnosis_desc, admission_date, discharge_date, cost
+FROM fact
+"""
+)

@@ -8,6 +8,8 @@ from wardline.plans import (
     analytics_sql,
     arrivals,
     arrivals_sql,
+    deliveries,
+    deliveries_sql,
     dimensions,
     dimensions_sql,
     gold,
@@ -64,6 +66,7 @@ MORE = (
     + _paired(quality, quality_sql)
     + _paired(dimensions, dimensions_sql)
     + _paired(waves, waves_sql)
+    + _paired(deliveries, deliveries_sql)
     + _paired(monitoring, monitoring_sql)
     + _paired(outcomes, outcomes_sql)
     + _paired(loads, loads_sql)

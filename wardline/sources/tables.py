@@ -43,6 +43,10 @@ class Feeds:
             lines = lines.where(self.visit_filter)
         return lines
 
+    def without_files(self, files: DataFrame) -> "Feeds":
+        """The same feeds as if the files listed by ``file_name`` had never landed."""
+        return replace(self, landed_files=self.landed_files.join(files, "file_name", "left_anti"))
+
     def visits_where(self, condition: Column) -> "Feeds":
         """The same feeds with only the accepted visit lines meeting ``condition``."""
         return replace(self, visit_filter=condition)

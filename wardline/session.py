@@ -56,12 +56,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def store(df, name: str, target: str | None = None):
     """Writes ``df`` as a table of its own and returns it read back.
 
-    ``target`` is a folder that doesn't exist yet; by default it is a new one
-    in the checkpoint folder.
+    ``target`` is the table's folder. It gets a new version with each run, and
+    ``SnapshotTable(spark, target).read()`` returns the newest one. By default
+    the rows go to a new folder in the checkpoint folder.
     """
-    target = target or f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+    from wardline.streaming.storage import SnapshotTable
+
+    spark = df.sparkSession
+    if target:
+        path = SnapshotTable(spark, target).write(df)
+    else:
+        path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df):

@@ -2,6 +2,7 @@
 
 from wardline.session import store
 from wardline.streaming.storage import SnapshotTable
+from wardline.operators.sequence import sequence_scan
 
 
 def test_a_target_can_be_written_again(spark, scratch):
@@ -10,3 +11,10 @@ def test_a_target_can_be_written_again(spark, scratch):
     second = store(first.where("id > 0"), "numbers", target)
     assert second.count() == 2 and first.count() == 3
     assert SnapshotTable(spark, target).read().count() == 2
+
+
+def test_a_sequence_reads_its_stored_input(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], "entity string, day int")
+    found = sequence_scan(rows, "entity", ["day"], lag=["day"])
+    assert found.inputFiles() and all("/sequence-" in file for file in found.inputFiles())
+    assert sorted((r.entity, r.day, r.prev_day) for r in found.collect()) == [("a", 1, None), ("a", 2, 1), ("b", 5, None)]

@@ -3,6 +3,7 @@
 from wardline.session import store
 from wardline.streaming.storage import SnapshotTable
 from wardline.operators.sequence import sequence_scan
+from wardline.plans.analytics import cost_outlier_visits
 
 
 def test_a_target_can_be_written_again(spark, scratch):
@@ -18,3 +19,9 @@ def test_a_sequence_reads_its_stored_input(spark):
     found = sequence_scan(rows, "entity", ["day"], lag=["day"])
     assert found.inputFiles() and all("/sequence-" in file for file in found.inputFiles())
     assert sorted((r.entity, r.day, r.prev_day) for r in found.collect()) == [("a", 1, None), ("a", 2, 1), ("b", 5, None)]
+
+
+def test_cost_outliers_read_stored_visits_and_medians(spark, small_folder):
+    files = cost_outlier_visits(spark, small_folder).inputFiles()
+    assert {name for name in ("visit-costs", "median-costs") if any(f"/{name}-" in file for file in files)} == {"visit-costs", "median-costs"}
+    assert all("/visit-costs-" in file or "/median-costs-" in file for file in files)

@@ -19,7 +19,7 @@ from wardline.operators.kpi import readmission_kpis
 from wardline.operators.readmission import SEQUENCE_ORDER, flag_readmissions
 from wardline.operators.sequence import sequence_scan
 from wardline.plans.silver import hospital_dimension, rebuild_fact
-from wardline.session import materialize
+from wardline.session import store
 from wardline.sources.tables import Feeds
 
 # Age bands at admission, as (label, lowest age, highest age or None).
@@ -218,12 +218,14 @@ def group_eq(left: DataFrame, right: DataFrame, key: str) -> Column:
 def cost_outlier_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visits costing more than three times their diagnosis description's median cost."""
     # Read twice (medians and the final comparison), so written once.
-    fact = materialize(
+    fact = store(
         rebuild_fact(Feeds.read(spark, folder), ["visit_id", "hospital_id", "diagnosis_desc", "cost"])
         .where(F.col("visit_id").isNotNull() & F.col("cost").isNotNull())
-        .select("visit_id", "hospital_id", "diagnosis_desc", "cost")
+        .select("visit_id", "hospital_id", "diagnosis_desc", "cost"),
+        "visit-costs",
     )
-    medians = group_medians(fact.select("diagnosis_desc", "cost"), "diagnosis_desc", "cost")
+    # Once stored, the medians have a known size. A short list is sent to the visits, so no diagnosis gathers its visits in one task.
+    medians = store(group_medians(fact.select("diagnosis_desc", "cost"), "diagnosis_desc", "cost"), "median-costs")
     joined = fact.join(medians, group_eq(fact, medians, "diagnosis_desc"))
     out = joined.where(F.col("cost") > F.col("group_median") * 3)
     return out.select(

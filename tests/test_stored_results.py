@@ -4,6 +4,7 @@ from wardline.session import store
 from wardline.streaming.storage import SnapshotTable
 from wardline.operators.sequence import sequence_scan
 from wardline.plans.analytics import cost_outlier_visits
+from wardline.plans.release import shared_traits
 
 
 def test_a_target_can_be_written_again(spark, scratch):
@@ -25,3 +26,10 @@ def test_cost_outliers_read_stored_visits_and_medians(spark, small_folder):
     files = cost_outlier_visits(spark, small_folder).inputFiles()
     assert {name for name in ("visit-costs", "median-costs") if any(f"/{name}-" in file for file in files)} == {"visit-costs", "median-costs"}
     assert all("/visit-costs-" in file or "/median-costs-" in file for file in files)
+
+
+def test_shared_traits_are_stored(spark):
+    rows = spark.createDataFrame([("p1", "x"), ("p2", "x"), ("p3", None)], "patient_id string, trait string")
+    shared, others = shared_traits(rows, 2, ["trait"])
+    assert any("/shared-traits-" in file for file in shared.inputFiles())
+    assert sorted(r.patient_id for r in shared.collect()) == ["p1", "p2"] and [r.patient_id for r in others.collect()] == ["p3"]

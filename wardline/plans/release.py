@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline.functions.digest import keyed_digest
 from wardline.plans.analytics import age_band, flagged_fact, gender_code
 from wardline.plans.silver import rebuild_fact
-from wardline.session import materialize, store
+from wardline.session import store
 from wardline.sources.tables import Feeds
 
 TRAITS = ["hospital_id", "admission_quarter", "age_band", "gender_code"]
@@ -20,7 +20,8 @@ TRIAL_KEY, EARLIER_TRIAL_KEY = "trial-key-2", "trial-key-1"
 def shared_traits(rows: DataFrame, k: int, traits: list[str] = TRAITS, patient: str = "patient_id") -> tuple[DataFrame, DataFrame]:
     """(rows whose traits at least ``k`` patients share, all others); null is a value like any other."""
     rows = rows.withColumn("_traits", F.struct(*traits))
-    shared = materialize(rows.groupBy("_traits").agg(F.count_distinct(patient).alias("_n")).where(F.col("_n") >= k).select("_traits"))
+    common = rows.groupBy("_traits").agg(F.count_distinct(patient).alias("_n")).where(F.col("_n") >= k)
+    shared = store(common.select("_traits"), "shared-traits")
     return tuple(rows.join(shared, "_traits", how).drop("_traits") for how in ("left_semi", "left_anti"))
 
 
@@ -32,7 +33,7 @@ def anonymised_visit_extract(spark: SparkSession, folder: str, k: int = FEWEST_P
     ``target`` (default: a new folder in the checkpoint folder).
     """
     visits = flagged_fact(Feeds.read(spark, folder), columns=["hospital_id", "diagnosis_desc", "gender", "dob"])
-    visits = materialize(
+    visits = store(
         visits.where(F.col("patient_id").isNotNull()).select(
             "patient_id",
             "hospital_id",
@@ -42,10 +43,11 @@ def anonymised_visit_extract(spark: SparkSession, folder: str, k: int = FEWEST_P
             "diagnosis_desc",
             F.datediff("discharge_date", "admission_date").alias("length_of_stay"),
             "is_readmission_30d",
-        )
+        ),
+        "visit-traits",
     )
     whole, rest = shared_traits(visits, k)
-    rest = materialize(rest.withColumn("hospital_id", F.lit(None).cast("string")))
+    rest = store(rest.withColumn("hospital_id", F.lit(None).cast("string")), "blurred-visits")
     blurred, _ = shared_traits(rest, k)
     return store(whole.unionByName(blurred).drop("patient_id"), "visit-extract", target)
 

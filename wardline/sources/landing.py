@@ -83,14 +83,17 @@ def ranked_files(files: DataFrame) -> DataFrame:
     """One feed's files with ``_rank``, their place by landing day and name.
 
     Files are ranked within their day and the counts of earlier days are added,
-    so a task sorts the files of a few days, not the whole list.
+    so a task sorts the files of a few days, not the whole list. The counts come
+    as one map with an entry for each day. A join would make the planner take
+    the list for a large table and shuffle the feed's lines to meet it.
     """
-    days = files.groupBy(F.col("landing_day").alias("_landing_day")).agg(F.count(F.lit(1)).alias("_files"))
-    earlier = Window.orderBy(F.col("_landing_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    before = days.select("_landing_day", F.sum("_files").over(earlier).alias("_before"))
+    days = files.groupBy("landing_day").agg(F.count(F.lit(1)).alias("_files"))
+    earlier = Window.orderBy(F.col("landing_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("landing_day", F.sum("_files").over(earlier).alias("_before")).where("landing_day IS NOT NULL")
+    counts = before.agg(F.map_from_entries(F.collect_list(F.struct("landing_day", F.coalesce("_before", F.lit(0)))))).scalar()
     place = F.row_number().over(Window.partitionBy("landing_day").orderBy("file_name"))
-    joined = files.withColumn("_place", place).join(F.broadcast(before), F.col("landing_day").eqNullSafe(F.col("_landing_day")))
-    return joined.withColumn("_rank", F.coalesce("_before", F.lit(0)) + F.col("_place")).drop("_place", "_before", "_landing_day")
+    # Files without a day come before all days.
+    return files.withColumn("_rank", place + F.coalesce(F.element_at(counts, F.col("landing_day")), F.lit(0)))
 
 
 def accepted_lines(feed_lines: DataFrame, landed_files: DataFrame, feed: str, loadable: Column | None = None) -> DataFrame:

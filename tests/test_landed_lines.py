@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from wardline.plans.quality import visit_corrections_report
 from wardline.sources.landing import FEED_COLUMNS
 from wardline.sources.tables import Feeds
 
@@ -47,3 +48,11 @@ def test_lines_meet_the_list_of_files_without_a_shuffle(spark, folder):
     # Lines of a file without a day come first, all others by day, file name and line.
     assert [r.src_file for r in rows[:2]] == ["landing/visit/other.csv"] * 2
     assert rows[2:] == sorted(rows[2:], key=lambda r: (r.landing_day, r.src_file, r.src_line))
+
+
+def test_only_visits_with_several_lines_are_compared_field_by_field(spark, folder):
+    report = visit_corrections_report(spark, folder)
+    assert [(r.visit_id, r.versions, r.changed_fields) for r in report.collect()] == [("V0", 2, ["cost", "hospital_id"])]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    expanded = plan[plan.index("Expand") :]
+    assert "LeftSemi" in expanded

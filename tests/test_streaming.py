@@ -52,6 +52,16 @@ def test_ingest_accepts_checks_headers_and_reads_each_file_once(spark, scratch):
     assert read_raw(spark, raw, HOSPITAL).count() == 5
 
 
+def test_only_refused_files_are_reported(spark, scratch):
+    land, header = f"{scratch}/landing", "hospital_id,hospital_name,city,bed_count"
+    for day, head in enumerate([header, header, "city,hospital_id", header], 1):
+        _land(land, f"hospital_2024010{day}_p000.csv", [head, f"H{day},North,Oslo,10"], age_days=10 - day)
+    assert ingest_csv(spark, land, f"{scratch}/raw", f"{scratch}/c", HOSPITAL).batches == 4
+    assert spark.read.parquet(f"{scratch}/raw_rejected").count() == 1
+    # The first micro-batch creates the table; after it only the refused file adds to it.
+    assert sorted(n for n in os.listdir(f"{scratch}/raw_rejected") if n.startswith("batch=")) == ["batch=0000000000", "batch=0000000002"]
+
+
 def test_quoted_values_stay_as_landed(spark, scratch):
     land, raw = f"{scratch}/landing", f"{scratch}/raw"
     lines = ["hospital_id,hospital_name,city,bed_count", 'H1,"The ""Old"" House, North",Oslo,10', 'H2,"x, y\\",Bergen,5', "H3,back\\,Oslo,7"]

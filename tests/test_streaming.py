@@ -7,6 +7,8 @@ import os
 import time
 
 
+from wardline.functions.parsing import landing_day_of
+from wardline.streaming import ingest
 from wardline.streaming.dedupe import bounded_dedupe, read_emitted
 from wardline.streaming.ingest import ingest_csv, read_raw, read_typed
 from wardline.streaming.loaders import load_dimension, read_dimension
@@ -62,6 +64,16 @@ def test_only_refused_files_are_reported(spark, scratch):
     assert sorted(n for n in os.listdir(f"{scratch}/raw_rejected") if n.startswith("batch=")) == ["batch=0000000000", "batch=0000000002"]
 
 
+def test_expressions_are_built_once_for_all_files(spark, scratch, monkeypatch):
+    built = []
+    monkeypatch.setattr(ingest, "landing_day_of", lambda path: built.append(path) or landing_day_of(path))
+    for day in (1, 2, 3):
+        _land(f"{scratch}/landing", f"hospital_2024010{day}_p000.csv", [",".join(HOSPITAL), f"H{day},North,Oslo,10"])
+    assert ingest_csv(spark, f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/c", HOSPITAL).batches == 3
+    assert sorted(r.hospital_id for r in read_raw(spark, f"{scratch}/raw", HOSPITAL).collect()) == ["H1", "H2", "H3"]
+    assert len(built) == 1
+
+
 def test_quoted_values_stay_as_landed(spark, scratch):
     land, raw = f"{scratch}/landing", f"{scratch}/raw"
     lines = ["hospital_id,hospital_name,city,bed_count", 'H1,"The ""Old"" House, North",Oslo,10', 'H2,"x, y\\",Bergen,5', "H3,back\\,Oslo,7"]

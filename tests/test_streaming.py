@@ -189,6 +189,29 @@ def test_alerts_use_history_known_when_a_line_lands(spark, scratch):
     assert alerts == {"V2": 15, "V4": 19, "V5": 5}
 
 
+def test_alert_history_is_merged_once(spark, scratch, monkeypatch):
+    from wardline.streaming import alerts
+
+    merged, merge = spark.sparkContext.accumulator(0), alerts.upsert_latest
+
+    def counted(*args):
+        rows = merge(*args)
+
+        def count(batches):
+            for batch in batches:
+                merged.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(alerts, "upsert_latest", counted)
+    _land(f"{scratch}/landing", "visit_20240125_p000.csv", [",".join(VISIT), "V1,P1,H1,2024-01-01,2024-01-05,D1,1", "V2,P1,H2,2024-01-20,2024-01-22,D1,1"])
+    ingest_csv(spark, f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/c1", VISIT)
+    alerts.readmission_alerts(spark, f"{scratch}/raw", f"{scratch}/history", f"{scratch}/alerts", f"{scratch}/c2")
+    assert [r.visit_id for r in alerts.read_alerts(spark, f"{scratch}/alerts").collect()] == ["V2"]
+    assert merged.value == 2
+
+
 def test_first_arrival_follows_landing_order_not_file_times(spark, scratch):
     from wardline.streaming.dedupe import first_arrival_dedupe, read_emitted
 
